@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clicklane.functions.columns import time_bucket
 from clicklane.operators.reports import activity_counts
+from clicklane.sources.ingest import CLASSIFIED_LINES_SQL
 
 
 def latest_verdicts(labels: DataFrame) -> DataFrame:
@@ -51,3 +52,25 @@ def activity_counts_excluding_bots(activity: DataFrame, verdicts: DataFrame) ->
     bots = verdicts.where(F.col("is_bot")).select("user_id")
     kept = activity.join(bots, "user_id", "left_anti")
     return activity_counts(kept)
+
+
+# Reference SQL (DuckDB): the latest verdict per user, joined to activity rows
+# of the typed-member schema.
+_VERDICTS_SQL = CLASSIFIED_LINES_SQL + """
+, verdicts AS (SELECT user_id, arg_max(is_bot, labeled_at) AS is_bot FROM bot_labels GROUP BY user_id)
+"""
+
+BOT_TRAFFIC_SHARE_SQL = _VERDICTS_SQL + """
+SELECT day_text || '00' AS time_bucket, count(*) AS events,
+  count(*) FILTER (WHERE v.is_bot) AS bot_events, count(*) FILTER (WHERE NOT v.is_bot) AS human_events,
+  count(*) FILTER (WHERE v.is_bot IS NULL) AS unlabeled_events
+FROM activity a LEFT JOIN verdicts v ON a.user_id = v.user_id GROUP BY ALL
+"""
+
+ACTIVITY_COUNTS_EXCLUDING_BOTS_SQL = _VERDICTS_SQL + """
+SELECT day_text || '00' AS time_bucket, url_level1, url_level2, activity,
+       count(activity) AS activity_count, count(DISTINCT user_id) AS user_count
+FROM activity a
+WHERE NOT EXISTS (SELECT 1 FROM verdicts v WHERE v.user_id = a.user_id AND v.is_bot)
+GROUP BY ALL
+"""

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklane.functions.columns import stringify_struct
-from clicklane.sources.ingest import STATUSES, as_schema, classify, field_type_ok, is_blank
+from clicklane.sources.ingest import (
+    CLASSIFIED_LINES_SQL,
+    STATUSES,
+    as_schema,
+    classify,
+    field_type_ok,
+    is_blank,
+)
 from clicklane.sources.jsonschema import DeclaredField, EventSchema
 
 INVALID_COLUMNS = ["event_id", "user", "action", "url", "timestamp"]
@@ -340,3 +347,95 @@ def schema_drift_keys(classified: DataFrame, schema) -> DataFrame:
         .groupBy("path")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
+
+
+# Reference SQL (DuckDB). Statuses and values use the typed-member schema
+# (version 2); the bounds are those of the bounded schema (version 3:
+# event_id 1..20 characters, user.id at least 1, user.ip at most 45
+# characters, action at least 1 character, url at most 2048 characters).
+CORRUPT_RECORDS_SQL = CLASSIFIED_LINES_SQL + """
+SELECT value AS corrupt_record FROM classified WHERE status = 'corrupt'
+"""
+
+INVALID_RECORDS_SQL = CLASSIFIED_LINES_SQL + """
+SELECT DISTINCT json_extract_string(j, '$.event_id') AS event_id, CAST(NULL AS VARCHAR) AS "user",
+       json_extract_string(j, '$.action') AS action, json_extract_string(j, '$.url') AS url,
+       json_extract_string(j, '$.timestamp') AS timestamp
+FROM classified WHERE status <> 'valid'
+"""
+
+VALIDATION_SUMMARY_SQL = CLASSIFIED_LINES_SQL + r"""
+, counts AS (
+  SELECT status, count(*) AS lines FROM classified GROUP BY status
+  UNION ALL
+  SELECT 'blank', count(*) FROM event_lines WHERE regexp_matches(value, '^[ \t\n\r\f\v]*$')
+)
+SELECT s.status, CAST(coalesce(c.lines, 0) AS BIGINT) AS lines
+FROM (VALUES ('valid'), ('mistyped'), ('corrupt'), ('blank')) s(status) LEFT JOIN counts c USING (status)
+"""
+
+_READABLE_SQL = """
+, readable AS (
+  SELECT line_id, status,
+    json_extract_string(j, '$.event_id') AS event_id,
+    CASE WHEN json_type(j, '$.user') = 'OBJECT' THEN json_extract_string(j, '$.user.ip') END AS ip,
+    CASE WHEN json_type(j, '$.user.id') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(json_extract_string(j, '$.user.id') AS BIGINT) END AS user_id,
+    json_extract_string(j, '$.action') AS action,
+    json_extract_string(j, '$.url') AS url
+  FROM classified WHERE status IN ('valid', 'mistyped')
+),
+bounds AS (
+  SELECT line_id, status, 'event_id' AS path, 'minLength' AS rule, event_id AS found FROM readable WHERE length(event_id) < 1
+  UNION ALL SELECT line_id, status, 'event_id', 'maxLength', event_id FROM readable WHERE length(event_id) > 20
+  UNION ALL SELECT line_id, status, 'user.id', 'minimum', CAST(user_id AS VARCHAR) FROM readable WHERE user_id < 1
+  UNION ALL SELECT line_id, status, 'user.ip', 'maxLength', ip FROM readable WHERE length(ip) > 45
+  UNION ALL SELECT line_id, status, 'action', 'minLength', action FROM readable WHERE length(action) < 1
+  UNION ALL SELECT line_id, status, 'url', 'maxLength', url FROM readable WHERE length(url) > 2048
+)
+"""
+
+RANGE_VIOLATIONS_SQL = CLASSIFIED_LINES_SQL + _READABLE_SQL + """
+SELECT line_id, path, rule, found FROM bounds WHERE status = 'valid'
+"""
+
+VALIDATION_REPORT_SQL = CLASSIFIED_LINES_SQL + _READABLE_SQL + """
+, report AS (
+  SELECT line_id, 'syntax' AS kind, CAST(NULL AS VARCHAR) AS path FROM classified WHERE status = 'corrupt'
+  UNION ALL
+  SELECT line_id, 'type',
+         CASE WHEN coalesce(json_type(j, '$.user') NOT IN ('OBJECT', 'NULL'), false) THEN 'user' ELSE 'user.id' END
+  FROM classified WHERE status = 'mistyped'
+  UNION ALL
+  SELECT line_id, 'range', path FROM bounds
+)
+SELECT * FROM report
+"""
+
+VALIDATION_REASON_TOTALS_SQL = VALIDATION_REPORT_SQL.replace(
+    "SELECT * FROM report",
+    "SELECT kind, path, count(*) AS problems, count(DISTINCT line_id) AS lines FROM report GROUP BY ALL",
+)
+
+SCHEMA_VERSION_DIFF_SQL = CLASSIFIED_LINES_SQL + """
+SELECT line_id, status_from, status AS status_to FROM (
+  SELECT line_id, status,
+    CASE WHEN status = 'corrupt' THEN 'corrupt'
+         WHEN coalesce(json_type(j, '$.user') NOT IN ('OBJECT', 'NULL'), false) THEN 'mistyped'
+         ELSE 'valid' END AS status_from
+  FROM classified)
+WHERE status_from <> status
+"""
+
+EVENTS_WITHOUT_USER_SQL = CLASSIFIED_LINES_SQL + """
+SELECT line_id, json_extract_string(j, '$.event_id') AS event_id, json_extract_string(j, '$.action') AS action,
+       json_extract_string(j, '$.url') AS url, json_extract_string(j, '$.timestamp') AS timestamp
+FROM classified WHERE status = 'valid' AND coalesce(json_type(j, '$.user'), 'NULL') = 'NULL'
+"""
+
+STRINGIFY_USER_SQL = """
+SELECT event_id, loaded_at,
+  CASE WHEN "user" IS NOT NULL THEN '[' || coalesce("user".session_id, 'null') || ','
+       || coalesce(CAST("user".id AS VARCHAR), 'null') || ',' || coalesce("user".ip, 'null') || ']' END AS user_text
+FROM landed_events
+"""

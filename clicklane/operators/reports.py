@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklane.functions.columns import event_time, time_bucket, url_levels
-from clicklane.sources.ingest import valid_records
+from clicklane.sources.ingest import CLASSIFIED_LINES_SQL, valid_records
 
 ACTIVITY_COLUMNS = ["user_id", "time_stamp", "url_level1", "url_level2", "url_level3", "activity"]
 COUNT_KEYS = ["time_bucket", "url_level1", "url_level2", "activity"]
@@ -205,3 +205,67 @@ def session_summary(activity: DataFrame) -> DataFrame:
             F.count_distinct("section").alias("sections"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the reports, over the typed-member schema.
+
+USER_ACTIVITY_SQL = CLASSIFIED_LINES_SQL + """
+SELECT user_id, time_stamp, url_level1, url_level2, url_level3, activity FROM activity
+"""
+
+ACTIVITY_COUNTS_SQL = CLASSIFIED_LINES_SQL + """
+SELECT day_text || '00' AS time_bucket, url_level1, url_level2, activity,
+       count(activity) AS activity_count, count(DISTINCT user_id) AS user_count
+FROM activity GROUP BY ALL
+"""
+
+ACTIVITY_COUNTS_HOURLY_SQL = CLASSIFIED_LINES_SQL + """
+SELECT day_text || hour_text AS time_bucket, url_level1, url_level2, activity,
+       count(activity) AS activity_count, count(DISTINCT user_id) AS user_count
+FROM activity GROUP BY ALL
+"""
+
+TOP_SECTIONS_PER_DAY_SQL = CLASSIFIED_LINES_SQL + """
+, totals AS (
+  SELECT day_text || '00' AS time_bucket, url_level1, url_level2, count(activity) AS activity_count
+  FROM activity WHERE day_text IS NOT NULL GROUP BY ALL
+)
+SELECT time_bucket, CAST(rank AS INTEGER) AS rank, url_level1, url_level2, activity_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY time_bucket ORDER BY activity_count DESC,
+         url_level1 ASC NULLS LAST, url_level2 ASC NULLS LAST) AS rank FROM totals)
+WHERE rank <= 10
+"""
+
+DAILY_SITE_SUMMARY_SQL = CLASSIFIED_LINES_SQL + """
+SELECT day_text || '00' AS time_bucket, url_level1, count(*) AS events,
+       count(DISTINCT user_id) AS users, count(DISTINCT session_id) AS sessions
+FROM activity GROUP BY ALL
+"""
+
+USER_DAILY_ACTIONS_SQL = CLASSIFIED_LINES_SQL + """
+SELECT user_id, day_text || '00' AS time_bucket, count(*) AS events,
+       count(DISTINCT CASE WHEN url_level1 IS NOT NULL AND url_level2 IS NOT NULL
+                           THEN url_level1 || chr(0) || url_level2 END) AS sections
+FROM activity WHERE user_id IS NOT NULL GROUP BY ALL
+"""
+
+ACTION_MIX_BY_SECTION_SQL = CLASSIFIED_LINES_SQL + """
+SELECT url_level1, url_level2,
+  count(*) FILTER (WHERE activity = 'page_view') AS page_view,
+  count(*) FILTER (WHERE activity = 'button_click') AS button_click,
+  count(*) FILTER (WHERE activity = 'list_directory') AS list_directory,
+  count(*) FILTER (WHERE activity = 'claim') AS claim,
+  count(*) FILTER (WHERE activity = 'search') AS search,
+  count(*) FILTER (WHERE activity IS NOT NULL AND activity NOT IN
+                   ('page_view', 'button_click', 'list_directory', 'claim', 'search')) AS other,
+  count(*) FILTER (WHERE activity IS NULL) AS none
+FROM activity GROUP BY ALL
+"""
+
+SESSION_SUMMARY_SQL = CLASSIFIED_LINES_SQL + """
+SELECT session_id, count(DISTINCT user_id) AS users, count(*) AS events,
+       min(event_time) AS first_time, max(event_time) AS last_time,
+       count(DISTINCT CASE WHEN url_level1 IS NOT NULL AND url_level2 IS NOT NULL
+                           THEN url_level1 || chr(0) || url_level2 END) AS sections
+FROM activity WHERE session_id IS NOT NULL GROUP BY ALL
+"""

@@ -23,6 +23,7 @@ from clicklane.functions.columns import (
 )
 from clicklane.operators import bots, delivery, feeds, quality, reports
 from clicklane.sources import ingest
+from clicklane.sources.ingest import CLASSIFIED_LINES_SQL
 from clicklane.sources.jsonschema import schema_field_rows
 from clicklane.sources.tables import (
     BOT_LABELS,
@@ -190,11 +191,11 @@ def late_arrivals(spark: SparkSession, tables_dir: str, max_lag_seconds: int = 3
     doc = schema_document(spark, tables_dir, DEFAULT_SCHEMA)
     valid = ingest.valid_records(event_lines(spark, tables_dir).select("line_id", "received_at", "value"), doc)
     t = valid.select("line_id", event_time(F.col("record.timestamp")).alias("event_time"), "received_at")
-    lag = F.unix_seconds("received_at") - F.unix_seconds("event_time")
+    lag_micros = F.unix_micros("received_at") - F.unix_micros("event_time")
     return (
         t.where(F.col("event_time").isNotNull())
-        .select("line_id", "event_time", "received_at", lag.alias("lag_seconds"))
-        .where(F.col("lag_seconds") > F.lit(max_lag_seconds))
+        .where(lag_micros > F.lit(int(max_lag_seconds) * 1_000_000))
+        .select("line_id", "event_time", "received_at", F.floor(lag_micros / 1_000_000).cast("bigint").alias("lag_seconds"))
     )
 
 
@@ -203,7 +204,7 @@ def approx_arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     doc = schema_document(spark, tables_dir, DEFAULT_SCHEMA)
     valid = ingest.valid_records(event_lines(spark, tables_dir).select("line_id", "received_at", "value"), doc)
     t = valid.select(event_time(F.col("record.timestamp")).alias("et"), "received_at").where(F.col("et").isNotNull())
-    lag = (F.unix_seconds("received_at") - F.unix_seconds("et")).cast("double")
+    lag = (F.unix_micros("received_at") - F.unix_micros("et")) / 1_000_000
     return (
         t.select(utc_date("received_at").alias("received_date"), lag.alias("lag"))
         .groupBy("received_date")
@@ -392,3 +393,55 @@ def bot_traffic_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def activity_counts_excluding_bots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily activity counts without traffic of users reviewed as bots."""
     return bots.activity_counts_excluding_bots(_activity(spark, tables_dir), _verdicts(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above that have no operator module of
+# their own; statuses and values use the typed-member schema.
+USER_ACTIVITY_LOOSE_SCHEMA_SQL = CLASSIFIED_LINES_SQL + """
+SELECT json_extract_string(j, '$.user.id') AS user_id, json_extract_string(j, '$.timestamp') AS time_stamp,
+  substring(string_split(u, '/')[3], 5, greatest(length(string_split(u, '/')[3]) - 7, 0)) AS url_level1,
+  string_split(u, '/')[4] AS url_level2, string_split(u, '/')[5] AS url_level3,
+  json_extract_string(j, '$.action') AS activity
+FROM (SELECT *, json_extract_string(j, '$.url') AS u FROM classified
+      WHERE status <> 'corrupt' AND coalesce(json_type(j, '$.user') IN ('OBJECT', 'NULL'), true))
+"""
+
+IP_USER_FANOUT_SQL = CLASSIFIED_LINES_SQL + """
+SELECT ip, count(DISTINCT user_id) AS users, count(DISTINCT session_id) AS sessions, count(*) AS events
+FROM valid_events WHERE ip IS NOT NULL AND ip <> '' GROUP BY ip
+"""
+
+LATE_ARRIVALS_SQL = CLASSIFIED_LINES_SQL + """
+SELECT line_id, event_time, received_at,
+       CAST(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS lag_seconds
+FROM activity WHERE event_time IS NOT NULL AND epoch_us(received_at) - epoch_us(event_time) > CAST(3600 AS BIGINT) * 1000000
+"""
+
+URL_LEVELS_SQL = CLASSIFIED_LINES_SQL + """
+SELECT DISTINCT url,
+  substring(string_split(url, '/')[3], 5, greatest(length(string_split(url, '/')[3]) - 7, 0)) AS url_level1,
+  string_split(url, '/')[4] AS url_level2, string_split(url, '/')[5] AS url_level3
+FROM valid_events WHERE url IS NOT NULL
+"""
+
+SITE_FROM_URL_SQL = CLASSIFIED_LINES_SQL + """
+SELECT url, host, CASE WHEN lower(substring(host, 1, 4)) = 'www.' THEN substring(host, 5) ELSE host END AS site
+FROM (SELECT DISTINCT url, string_split(url, '/')[3] AS host FROM valid_events WHERE url IS NOT NULL)
+"""
+
+PARSE_EVENT_TIMES_SQL = CLASSIFIED_LINES_SQL + """
+SELECT DISTINCT time_stamp AS time_text, event_time, day_text || '00' AS day_bucket, day_text || hour_text AS hour_bucket
+FROM activity WHERE time_stamp IS NOT NULL
+"""
+
+VALIDATE_BY_DECLARED_SCHEMA_SQL = CLASSIFIED_LINES_SQL + """
+, declared AS (SELECT DISTINCT file_name, schema_id FROM delivery_files)
+SELECT c.line_id, d.schema_id,
+  CASE WHEN d.schema_id IS NULL THEN 'unannounced'
+       WHEN d.schema_id = 1 THEN
+         CASE WHEN c.status = 'corrupt' THEN 'corrupt'
+              WHEN coalesce(json_type(c.j, '$.user') NOT IN ('OBJECT', 'NULL'), false) THEN 'mistyped'
+              ELSE 'valid' END
+       ELSE c.status END AS status
+FROM classified c LEFT JOIN declared d ON c.file_name = d.file_name
+"""

@@ -241,3 +241,82 @@ def scan_permissive(lines: DataFrame, schema: EventSchema | str | dict) -> DataF
 def valid_records(lines: DataFrame, schema: EventSchema | str | dict) -> DataFrame:
     """Valid lines with their input columns and the typed ``record``."""
     return classify(lines, schema).where(F.col("status") == "valid").drop("readable")
+
+
+# Reference SQL (DuckDB) for classifying lines under the typed-member schema
+# (version 2: every leaf text except user.id, an integer). It parses with
+# DuckDB's own JSON functions, independently of the Spark code above, and is
+# the common head of the reference queries: ``classified`` has every
+# non-blank line with its status and JSON text ``j`` (NULL when corrupt);
+# ``valid_events`` holds the flat typed columns of valid lines; ``activity``
+# the report columns.
+CLASSIFIED_LINES_SQL = r"""
+WITH nonblank AS (
+  SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS j
+  FROM event_lines WHERE NOT regexp_matches(value, '^[ \t\n\r\f\v]*$')
+),
+classified AS (
+  SELECT *,
+    CASE WHEN j IS NULL THEN 'corrupt'
+         WHEN coalesce(json_type(j, '$.user') NOT IN ('OBJECT', 'NULL'), false) THEN 'mistyped'
+         WHEN coalesce(json_type(j, '$.user.id') NOT IN ('BIGINT', 'UBIGINT', 'NULL'), false) THEN 'mistyped'
+         WHEN json_type(j, '$.user.id') = 'UBIGINT'
+              AND try_cast(json_extract_string(j, '$.user.id') AS BIGINT) IS NULL THEN 'mistyped'
+         ELSE 'valid' END AS status
+  FROM nonblank
+),
+valid_events AS (
+  SELECT line_id, file_name, line_no, received_at, value,
+    json_extract_string(j, '$.event_id') AS event_id,
+    json_extract_string(j, '$.user.session_id') AS session_id,
+    try_cast(json_extract_string(j, '$.user.id') AS BIGINT) AS user_id,
+    json_extract_string(j, '$.user.ip') AS ip,
+    json_extract_string(j, '$.action') AS action,
+    json_extract_string(j, '$.url') AS url,
+    json_extract_string(j, '$.timestamp') AS timestamp
+  FROM classified WHERE status = 'valid'
+),
+activity AS (
+  SELECT line_id, received_at, session_id, user_id, timestamp AS time_stamp,
+    substring(string_split(url, '/')[3], 5, greatest(length(string_split(url, '/')[3]) - 7, 0)) AS url_level1,
+    string_split(url, '/')[4] AS url_level2,
+    string_split(url, '/')[5] AS url_level3,
+    action AS activity,
+    CASE WHEN regexp_matches(timestamp, '^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$')
+          AND try_strptime(timestamp, '%d/%m/%Y %H:%M:%S') IS NOT NULL
+         THEN substr(timestamp, 7, 4) || substr(timestamp, 4, 2) || substr(timestamp, 1, 2) END AS day_text,
+    CASE WHEN day_text IS NOT NULL THEN substr(timestamp, 12, 2) END AS hour_text,
+    CASE WHEN day_text IS NOT NULL THEN strptime(timestamp || ' +0000', '%d/%m/%Y %H:%M:%S %z') END AS event_time
+  FROM valid_events
+)
+"""
+
+CLASSIFY_LINES_SQL = CLASSIFIED_LINES_SQL + "SELECT line_id, status FROM classified"
+
+SCAN_DROP_MALFORMED_SQL = CLASSIFIED_LINES_SQL + """
+SELECT line_id, event_id, session_id, user_id, ip, action, url, timestamp FROM valid_events
+"""
+
+SCAN_PERMISSIVE_SQL = CLASSIFIED_LINES_SQL + """
+SELECT line_id,
+  json_extract_string(j, '$.event_id') AS event_id,
+  CASE WHEN status = 'valid' THEN json_extract_string(j, '$.user.session_id') END AS session_id,
+  CASE WHEN status = 'valid' THEN try_cast(json_extract_string(j, '$.user.id') AS BIGINT) END AS user_id,
+  CASE WHEN status = 'valid' THEN json_extract_string(j, '$.user.ip') END AS ip,
+  json_extract_string(j, '$.action') AS action,
+  json_extract_string(j, '$.url') AS url,
+  json_extract_string(j, '$.timestamp') AS timestamp
+FROM classified
+"""
+
+SCAN_WITH_JSON_SCHEMA_SQL = CLASSIFIED_LINES_SQL + """
+SELECT line_id, status,
+  json_extract_string(j, '$.event_id') AS event_id,
+  CASE WHEN status = 'valid' THEN json_extract_string(j, '$.user.session_id') END AS session_id,
+  CASE WHEN status = 'valid' THEN try_cast(json_extract_string(j, '$.user.id') AS BIGINT) END AS user_id,
+  CASE WHEN status = 'valid' THEN json_extract_string(j, '$.user.ip') END AS ip,
+  json_extract_string(j, '$.action') AS action,
+  json_extract_string(j, '$.url') AS url,
+  json_extract_string(j, '$.timestamp') AS timestamp
+FROM classified
+"""
