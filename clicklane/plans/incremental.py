@@ -160,7 +160,8 @@ class CountsStore:
         """Tags of committed work (file names, or stream batch ids): one small row each."""
         return {r["tag"] for r in self.commits().select("tag").distinct().collect()}
 
-    def _committed(self, df: DataFrame) -> DataFrame:
+    def committed(self, df: DataFrame) -> DataFrame:
+        """Rows of ``df`` written by committed attempts."""
         attempts = self.commits().select("attempt").distinct()
         return df.join(F.broadcast(attempts), "attempt", "left_semi")
 
@@ -172,10 +173,10 @@ class CountsStore:
             if any(b is None for b in parts):
                 cond = cond | F.col(self.partition).isNull()
             p = p.where(cond)
-        return self._committed(p)
+        return self.committed(p)
 
     def deltas(self) -> DataFrame:
-        return self._committed(self._read(self.deltas_path, self.deltas_schema))
+        return self.committed(self._read(self.deltas_path, self.deltas_schema))
 
     def counts(self) -> DataFrame:
         """The stored counts table: committed deltas summed per group."""
