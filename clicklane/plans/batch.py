@@ -21,7 +21,7 @@ from clicklane.functions.columns import (
     url_levels,
     utc_date,
 )
-from clicklane.operators import bots, delivery, feeds, quality, reports
+from clicklane.operators import bots, delivery, feeds, graph, models, quality, reports
 from clicklane.sources import ingest
 from clicklane.sources.ingest import CLASSIFIED_LINES_SQL
 from clicklane.sources.jsonschema import schema_field_rows
@@ -395,6 +395,39 @@ def activity_counts_excluding_bots(spark: SparkSession, tables_dir: str) -> Data
     return bots.activity_counts_excluding_bots(_activity(spark, tables_dir), _verdicts(spark, tables_dir))
 
 
+
+# -- graphs and models ----------------------------------------------------------
+
+
+def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User ids linked by shared visits and addresses, with each cluster's smallest id and size."""
+    return graph.identity_clusters(_valid_events(spark, tables_dir))
+
+
+def section_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sections ranked by a random surfer following visitors' moves between them."""
+    doc = schema_document(spark, tables_dir, DEFAULT_SCHEMA)
+    a = reports.user_activity(event_lines(spark, tables_dir), doc, keep=["line_id"], with_session=True)
+    a = a.withColumn("event_time", event_time("time_stamp")).where(
+        F.col("session_id").isNotNull()
+        & F.col("event_time").isNotNull()
+        & F.col("url_level1").isNotNull()
+        & F.col("url_level2").isNotNull()
+    )
+    return graph.section_transition_rank(a)
+
+
+def bot_user_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned likelihood of automated traffic for every active user."""
+    feats = models.user_features(_valid_events(spark, tables_dir))
+    return models.bot_scores(feats, _verdicts(spark, tables_dir))
+
+
+def hourly_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site hours whose event volume departs from the learned daily and weekly pattern."""
+    a = _activity(spark, tables_dir, keep=["received_at"])
+    return models.hourly_volume_anomalies(a.withColumnRenamed("time_stamp", "timestamp"))
+
 # Reference SQL (DuckDB) for the jobs above that have no operator module of
 # their own; statuses and values use the typed-member schema.
 USER_ACTIVITY_LOOSE_SCHEMA_SQL = CLASSIFIED_LINES_SQL + """
