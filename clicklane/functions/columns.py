@@ -47,11 +47,19 @@ def url_level(url: Column | str, level: int) -> Column:
     return F.get(url_pieces(url), level + 1)
 
 
-def url_levels(url: Column | str) -> list[Column]:
-    """The three report levels of a URL, named url_level1..3."""
+def url_levels(url: Column | str, host: str = "trim") -> list[Column]:
+    """The three report levels of a URL, named url_level1..3.
+
+    ``host='trim'`` cuts level 1 from the host by fixed widths (the report
+    rule); ``host='strip_www'`` makes level 1 the site: the host with only a
+    leading 'www.' removed, which suits any domain.
+    """
     u = _col(url)
+    if host not in ("trim", "strip_www"):
+        raise ValueError(f"host must be 'trim' or 'strip_www', got {host!r}")
+    level1 = url_level1(u) if host == "trim" else site_of_host(url_host(u))
     return [
-        url_level1(u).alias("url_level1"),
+        level1.alias("url_level1"),
         url_level(u, 2).alias("url_level2"),
         url_level(u, 3).alias("url_level3"),
     ]

@@ -21,11 +21,14 @@ COUNT_KEYS = ["time_bucket", "url_level1", "url_level2", "activity"]
 SECTION = ["url_level1", "url_level2"]
 
 
-def activity_rows(valid: DataFrame, keep: list[str] | None = None, with_session: bool = False) -> DataFrame:
+def activity_rows(
+    valid: DataFrame, keep: list[str] | None = None, with_session: bool = False, host: str = "trim"
+) -> DataFrame:
     """Activity columns from classified valid rows.
 
     ``keep`` names input columns to carry along (``line_id``, ``received_at``
-    ...); ``with_session`` adds the visit id ``session_id``.
+    ...); ``with_session`` adds the visit id ``session_id``; ``host`` picks
+    the level-1 rule of ``url_levels``.
     """
     r = F.col("record")
     extra = [r.getField("user").getField("session_id").alias("session_id")] if with_session else []
@@ -34,13 +37,13 @@ def activity_rows(valid: DataFrame, keep: list[str] | None = None, with_session:
         *extra,
         r.getField("user").getField("id").alias("user_id"),
         r.getField("timestamp").alias("time_stamp"),
-        *url_levels(r.getField("url")),
+        *url_levels(r.getField("url"), host),
         r.getField("action").alias("activity"),
     )
 
 
 def user_activity(
-    lines: DataFrame, schema, keep: list[str] | None = None, with_session: bool = False
+    lines: DataFrame, schema, keep: list[str] | None = None, with_session: bool = False, host: str = "trim"
 ) -> DataFrame:
     """One activity row per valid line; repeated lines repeat, nothing is deduplicated.
 
@@ -48,7 +51,7 @@ def user_activity(
     event time text unchanged; ``url_level1..3`` follow ``url_levels``;
     ``activity`` is the action unchanged.
     """
-    return activity_rows(valid_records(lines, schema), keep, with_session)
+    return activity_rows(valid_records(lines, schema), keep, with_session, host)
 
 
 def activity_counts(activity: DataFrame, granularity: str = "day") -> DataFrame:
@@ -269,3 +272,14 @@ SELECT session_id, count(DISTINCT user_id) AS users, count(*) AS events,
                            THEN url_level1 || chr(0) || url_level2 END) AS sections
 FROM activity WHERE session_id IS NOT NULL GROUP BY ALL
 """
+
+ACTIVITY_COUNTS_BY_SITE_SQL = CLASSIFIED_LINES_SQL + """
+, by_site AS (
+  SELECT a.*, CASE WHEN lower(substring(h, 1, 4)) = 'www.' THEN substring(h, 5) ELSE h END AS site
+  FROM (SELECT activity.*, string_split(v.url, '/')[3] AS h
+        FROM activity JOIN valid_events v USING (line_id)) a
+)
+SELECT day_text || '00' AS time_bucket, site AS url_level1, url_level2, activity,
+       count(activity) AS activity_count, count(DISTINCT user_id) AS user_count
+FROM by_site GROUP BY ALL
+"""

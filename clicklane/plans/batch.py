@@ -132,6 +132,11 @@ def activity_counts(spark: SparkSession, tables_dir: str, schema_id: int = DEFAU
     return reports.activity_counts(_activity(spark, tables_dir, schema_id))
 
 
+def activity_counts_by_site(spark: SparkSession, tables_dir: str, schema_id: int = DEFAULT_SCHEMA) -> DataFrame:
+    """Daily counts keyed by the real site name (host without a leading www.) instead of the width cut."""
+    return reports.activity_counts(_activity(spark, tables_dir, schema_id, host="strip_www"))
+
+
 def activity_counts_hourly(spark: SparkSession, tables_dir: str, schema_id: int = DEFAULT_SCHEMA) -> DataFrame:
     """Activity counts with true hourly buckets."""
     return reports.activity_counts(_activity(spark, tables_dir, schema_id), granularity="hour")
