@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +69,18 @@ def _model() -> Pipeline:
 
 
 def _score(model, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).select("user_id", vector_to_array("probability")[1].alias("bot_score"))
+    """Logistic scores as a Spark expression over the feature columns.
+
+    The fitted scaler and coefficients are a dozen numbers; scoring with them
+    directly keeps the work in generated code and ships no model object (nor
+    the session its training summary refers to) to the tasks.
+    """
+    scaler, lr = model.stages[1], model.stages[2]
+    z = F.lit(float(lr.intercept))
+    for name, mean, std, coef in zip(BOT_FEATURES, scaler.mean.toArray(), scaler.std.toArray(), lr.coefficients.toArray()):
+        if std > 0:
+            z = z + F.lit(float(coef)) * ((F.col(name) - F.lit(float(mean))) / F.lit(float(std)))
+    return rows.select("user_id", (1.0 / (1.0 + F.exp(-z))).alias("bot_score"))
 
 
 def bot_scores(features: DataFrame, verdicts: DataFrame, folds: int = 5) -> DataFrame:

@@ -60,17 +60,13 @@ def invalid_records(classified: DataFrame) -> DataFrame:
 def validation_summary(lines: DataFrame, schema) -> DataFrame:
     """Lines per status, always four rows: valid, mistyped, corrupt and blank.
 
-    One pass: blank lines are counted from the raw table, the others from the
-    classified rows, and a fixed status list supplies the zero rows.
+    One pass over the lines (blank ones keep a ``blank`` status), one small
+    aggregate; a fixed status list supplies the rows with no line.
     """
     spark = lines.sparkSession
-    classified_counts = classify(lines.select("line_id", "value"), schema).groupBy("status").count()
-    blank = lines.where(is_blank("value")).agg(F.count(F.lit(1)).alias("count")).select(
-        F.lit("blank").alias("status"), "count"
-    )
-    counts = classified_counts.unionByName(blank)
+    counts = classify(lines.select("line_id", "value"), schema, keep_blank=True).groupBy("status").count()
     statuses = spark.createDataFrame([(s,) for s in STATUSES + ["blank"]], "status string")
-    return statuses.join(counts, "status", "left").select(
+    return statuses.join(F.broadcast(counts), "status", "left").select(
         "status", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("lines")
     )
 

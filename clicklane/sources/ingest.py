@@ -111,7 +111,7 @@ def field_type_ok(value: Column, f: DeclaredField, whole: bool) -> Column:
 def _trailing_ok(value: Column) -> Column:
     # The parser stops after the first complete value; text after the closing
     # brace must be white space only for the line to be one JSON object.
-    return value.rlike(r"\}[ \t\r\n]*$")
+    return F.rtrim(value, F.lit(" \t\r\n")).endswith("}")
 
 
 def _status(v: Column, parsed: Column) -> Column:

@@ -40,18 +40,26 @@ def event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, EVENT_LINES))
 
 
+# Schema documents already read, by (folder, schema_id). A schema version is
+# immutable once published, so a document is read from the table once per process.
+_DOCUMENTS: dict[tuple[str, int], str] = {}
+
+
 def schema_document(spark: SparkSession, tables_dir: str, schema_id: int) -> str:
     """The JSON Schema text stored under ``schema_id`` (one small metadata row)."""
-    rows = (
-        read_table(spark, tables_dir, EVENT_SCHEMAS)
-        .where(F.col("schema_id") == F.lit(schema_id))
-        .select("document")
-        .limit(2)
-        .collect()
-    )
-    if len(rows) != 1:
-        raise KeyError(f"schema_id {schema_id} is {'missing' if not rows else 'not unique'}")
-    return rows[0]["document"]
+    key = (tables_dir.rstrip("/"), int(schema_id))
+    if key not in _DOCUMENTS:
+        rows = (
+            read_table(spark, tables_dir, EVENT_SCHEMAS)
+            .where(F.col("schema_id") == F.lit(schema_id))
+            .select("document")
+            .limit(2)
+            .collect()
+        )
+        if len(rows) != 1:
+            raise KeyError(f"schema_id {schema_id} is {'missing' if not rows else 'not unique'}")
+        _DOCUMENTS[key] = rows[0]["document"]
+    return _DOCUMENTS[key]
 
 
 def schema_documents(spark: SparkSession, tables_dir: str) -> dict[int, str]:
