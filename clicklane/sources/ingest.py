@@ -4,7 +4,9 @@ Every line is parsed once with ``from_json`` into the declared struct and
 given one status:
 
 * ``corrupt``  - the text is not exactly one JSON object (broken syntax, a
-  scalar, ``null``, a top-level array, text after the closing brace);
+  scalar, ``null``, a top-level array, text after the closing brace); a
+  separate tokenizing pass checks this, since the typed parse stops after
+  the first complete value;
 * ``mistyped`` - it is an object but a declared property holds the wrong JSON
   type (a quoted or fractional number where an integer is declared, a
   non-object where an object is declared, an integer beyond 64 bits);
@@ -108,21 +110,25 @@ def field_type_ok(value: Column, f: DeclaredField, whole: bool) -> Column:
     return _parses(value, parents)
 
 
-def _trailing_ok(value: Column) -> Column:
-    # The parser stops after the first complete value; text after the closing
-    # brace must be white space only for the line to be one JSON object.
-    return F.rtrim(value, F.lit(" \t\r\n")).endswith("}")
+# Options of the syntax check: the same strict parser, without a corrupt field.
+_SYNTAX_OPTIONS = {k: v for k, v in PARSE_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+
+
+def is_one_object(value: Column) -> Column:
+    """True when the text is exactly one JSON object (surrounding white space allowed).
+
+    The text is parsed inside brackets as an array of objects with no
+    declared fields, so the parser only tokenizes: anything after the first
+    value that is not a comma breaks the array, a second value makes it
+    longer than one, and a scalar, ``null`` or nested array is not an object.
+    """
+    arr = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(T.StructType([])), _SYNTAX_OPTIONS)
+    return F.coalesce((F.size(arr) == 1) & F.get(arr, 0).isNotNull(), F.lit(False))
 
 
 def _status(v: Column, parsed: Column) -> Column:
     ok = parsed.getField(CORRUPT_FIELD).isNull()
-    is_object = _parses(v, T.StructType([]))
-    return (
-        F.when(~_trailing_ok(v), F.lit("corrupt"))
-        .when(ok, F.lit("valid"))
-        .when(is_object, F.lit("mistyped"))
-        .otherwise(F.lit("corrupt"))
-    )
+    return F.when(~is_one_object(v), F.lit("corrupt")).when(ok, F.lit("valid")).otherwise(F.lit("mistyped"))
 
 
 def line_status(value: Column | str, schema: EventSchema | str | dict) -> Column:
