@@ -25,7 +25,7 @@ from clicklane.functions.columns import event_time, utc_hour
 from clicklane.operators import reports
 from clicklane.plans.incremental import CountsStore, StopRequested, day_rows, read_or_empty
 from clicklane.sources import ingest
-from clicklane.sources.tables import event_lines, fresh_dir, schema_document
+from clicklane.sources.tables import EVENT_LINES, fresh_dir, read_table, schema_document
 
 LINE_SCHEMA = T.StructType(
     [
@@ -68,7 +68,9 @@ def _run(writer, checkpoint: str) -> None:
 def _staged(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[str, str]:
     root = fresh_dir(spark, purpose)
     landing = f"{root}/landing"
-    stage_arrivals(spark, event_lines(spark, tables_dir), landing)
+    # Staged as stored (not spread over the task slots), so each arrival lands
+    # in as few files as the table keeps it in.
+    stage_arrivals(spark, read_table(spark, tables_dir, EVENT_LINES), landing)
     return root, landing
 
 
@@ -94,7 +96,7 @@ def counts_writer(store: CountsStore, schema, fail_in_batch: int | None = None,
     return write
 
 
-def stream_activity_counts(spark: SparkSession, tables_dir: str, files_per_batch: int = 4) -> DataFrame:
+def stream_activity_counts(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Daily activity counts kept current as lines stream in; no watermark, so late lines still count."""
     doc = schema_document(spark, tables_dir, 2)
     root, landing = _staged(spark, tables_dir, "stream_counts")
@@ -104,7 +106,7 @@ def stream_activity_counts(spark: SparkSession, tables_dir: str, files_per_batch
     return store.counts()
 
 
-def stream_restart_from_checkpoint(spark: SparkSession, tables_dir: str, files_per_batch: int = 4) -> DataFrame:
+def stream_restart_from_checkpoint(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
     """The streaming counts job crashed twice and restarted from its checkpoint each time.
 
     The first run dies inside micro-batch 1 before its commit (the batch is
@@ -141,7 +143,7 @@ ACTIVITY_SCHEMA = T.StructType(
 )
 
 
-def stream_user_activity(spark: SparkSession, tables_dir: str, files_per_batch: int = 4) -> DataFrame:
+def stream_user_activity(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Activity rows appended to a Parquet sink as lines stream in; returns the sink's content."""
     doc = schema_document(spark, tables_dir, 2)
     root, landing = _staged(spark, tables_dir, "stream_activity")
@@ -161,7 +163,7 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def stream_quarantine(spark: SparkSession, tables_dir: str, files_per_batch: int = 4) -> DataFrame:
+def stream_quarantine(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Mistyped and corrupt lines appended verbatim to a quarantine sink as they stream in."""
     doc = schema_document(spark, tables_dir, 2)
     root, landing = _staged(spark, tables_dir, "stream_quarantine")
@@ -186,7 +188,7 @@ RATE_SCHEMA = T.StructType(
 )
 
 
-def stream_bad_line_rate(spark: SparkSession, tables_dir: str, files_per_batch: int = 4) -> DataFrame:
+def stream_bad_line_rate(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Per arrival hour: all streamed lines and the mistyped, corrupt and blank ones.
 
     A streaming aggregation in complete mode; its state is one row per
@@ -250,7 +252,7 @@ def dedup_within(window_us: int = DAY_US):
     return dedup_group
 
 
-def stream_dedup_lines(spark: SparkSession, tables_dir: str, files_per_batch: int = 4) -> DataFrame:
+def stream_dedup_lines(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Redelivered lines dropped from the stream, each text remembered for one day."""
     root, landing = _staged(spark, tables_dir, "stream_dedup")
     lines = ingest.non_blank(line_stream(spark, landing, files_per_batch))
@@ -277,17 +279,25 @@ HOUR_KEYS = T.StructType(
         T.StructField("activity", T.StringType()),
     ]
 )
-MARKS = T.StructType([T.StructField("attempt", T.StringType()), T.StructField("max_event_time", T.TimestampType())])
+MARKS = T.StructType(
+    [
+        T.StructField("attempt", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("max_event_time", T.TimestampType()),
+    ]
+)
 
 
 def watermarked_writer(store: CountsStore, schema, marks_path: str, lateness_hours: int = 6):
     """``foreachBatch`` function: drop lines behind the watermark, then merge hourly counts.
 
     The watermark before an arrival time is the greatest event time of the
-    eligible lines of all earlier arrivals, minus six hours. It is computed
-    per arrival time inside a micro-batch too (a running maximum over that
-    batch's arrival times), and the greatest event time so far is stored
-    with each committed batch.
+    eligible lines of all earlier arrival times, minus the lateness. Each
+    committed batch stores the greatest event time per arrival time it saw,
+    so the watermark is exact however the files of one arrival are split
+    across micro-batches: a batch takes the stored marks of strictly earlier
+    arrival times as one scalar, and a running maximum over its own arrival
+    times (plus any stored part of its first one) for the rest.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -295,13 +305,21 @@ def watermarked_writer(store: CountsStore, schema, marks_path: str, lateness_hou
         if tag in store.committed_tags():
             return
         spark = batch.sparkSession
-        marks = store.committed(read_or_empty(spark, marks_path, MARKS))
-        before = marks.agg(F.max("max_event_time")).first()[0]
         valid = ingest.valid_records(batch.select("line_id", "received_at", "value"), schema)
         rows = reports.activity_rows(valid, keep=["received_at"]).withColumn("event_time", event_time("time_stamp"))
         rows = rows.where(F.col("event_time").isNotNull() & (F.col("event_time") <= F.col("received_at")))
         rows = rows.persist()
-        per_arrival = rows.groupBy("received_at").agg(F.max("event_time").alias("m"))
+        first = batch.agg(F.min("received_at")).first()[0]
+        marks = store.committed(read_or_empty(spark, marks_path, MARKS))
+        before = marks.where(F.col("received_at") < F.lit(first)).agg(F.max("max_event_time")).first()[0] if first else None
+        per_arrival = (
+            rows.groupBy("received_at")
+            .agg(F.max("event_time").alias("m"))
+            .unionByName(marks.where(F.col("received_at") >= F.lit(first)).select("received_at", F.col("max_event_time").alias("m")))
+            .groupBy("received_at")
+            .agg(F.max("m").alias("m"))
+        )
+        # One row per arrival time of this micro-batch: a handful of rows.
         earlier = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
         prior = F.max("m").over(earlier)
         if before is not None:
@@ -311,23 +329,24 @@ def watermarked_writer(store: CountsStore, schema, marks_path: str, lateness_hou
             F.col("wm").isNull() | (F.col("event_time") >= F.col("wm"))
         )
         counted = kept.select(utc_hour("event_time").alias("window_start"), "url_level1", "url_level2", "activity", "user_id")
-        batch_max = rows.agg(F.max("event_time")).first()[0]
-        new_max = max([t for t in (before, batch_max) if t is not None], default=None)
+        new_marks = rows.groupBy("received_at").agg(F.max("event_time").alias("max_event_time"))
 
-        def save_mark(attempt: str) -> None:
-            spark.createDataFrame([(attempt, new_max)], MARKS).coalesce(1).write.mode("append").parquet(marks_path)
+        def save_marks(attempt: str) -> None:
+            new_marks.select(F.lit(attempt).alias("attempt"), "received_at", "max_event_time").coalesce(1).write.mode(
+                "append"
+            ).parquet(marks_path)
 
-        store.merge(batch_id, [tag], counted, extra=save_mark)
+        store.merge(batch_id, [tag], counted, extra=save_marks)
         rows.unpersist()
 
     return write
 
 
-def stream_hourly_counts_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_counts_watermark(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Hourly counts on event time; lines more than six hours behind the watermark are dropped."""
     doc = schema_document(spark, tables_dir, 2)
     root, landing = _staged(spark, tables_dir, "stream_hourly")
     store = CountsStore(spark, f"{root}/counts", keys=HOUR_KEYS)
     fn = watermarked_writer(store, doc, f"{root}/marks")
-    _run(line_stream(spark, landing, 4).writeStream.foreachBatch(fn), f"{root}/checkpoint")
+    _run(line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(fn), f"{root}/checkpoint")
     return store.counts()

@@ -84,18 +84,21 @@ def test_stream_dedup_remembers_one_day(spark):
 
 
 def test_watermark_drops_only_lines_behind_it(spark):
-    lines = _arrivals(spark)
-    root, landing = _landing(spark, lines)
-    store = CountsStore(spark, f"{root}/counts", keys=streams.HOUR_KEYS)
-    fn = streams.watermarked_writer(store, TYPED_SCHEMA, f"{root}/marks")
-    streams._run(streams.line_stream(spark, landing, 2).writeStream.foreachBatch(fn), f"{root}/cp")
-    got = {(r.window_start, r.activity): (r.activity_count, r.user_count) for r in store.counts().collect()}
+    lines = _arrivals(spark).repartition(3)
     # Before the second arrival the watermark is 01/03 22:00 - 6h = 16:00, so its
     # 10:00 redelivery and 09:00 line are dropped; before the last arrival it is
     # 02/03 12:00 - 6h, so its 01/03 10:00 copy and the 2020 line are dropped.
-    assert got == {
+    want = {
         (dt.datetime(2026, 3, 1, 10), "page_view"): (1, 1),
         (dt.datetime(2026, 3, 1, 22), "page_view"): (1, 1),
         (dt.datetime(2026, 3, 2, 12), "claim"): (1, 1),
         (dt.datetime(2026, 3, 3, 8), "page_view"): (1, 1),
     }
+    # One file per micro-batch splits an arrival's files across batches.
+    for files_per_batch in [1, 2, 50]:
+        root, landing = _landing(spark, lines)
+        store = CountsStore(spark, f"{root}/counts", keys=streams.HOUR_KEYS)
+        fn = streams.watermarked_writer(store, TYPED_SCHEMA, f"{root}/marks")
+        streams._run(streams.line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(fn), f"{root}/cp")
+        got = {(r.window_start, r.activity): (r.activity_count, r.user_count) for r in store.counts().collect()}
+        assert got == want, files_per_batch
