@@ -23,7 +23,6 @@ from clicklane.sources.ingest import (
     as_schema,
     classify,
     field_type_ok,
-    is_blank,
 )
 from clicklane.sources.jsonschema import DeclaredField, EventSchema
 
