@@ -3,11 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklane.llm.quality_rules import judge_quality
+from clicklane.llm.secret_scan import find_secrets, joined_spans
+from clicklane.llm.url_filter import judge_urls
 from clicklane.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of every document under limits learned per language and source."""
     return judge_quality(read_table(spark, tables_dir, "documents"))
+
+
+#: Sites that a crawl leaves out or keeps: host and start of the path, and what happens to pages there.
+URL_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
+
+
+def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deciding rule and the verdict for every crawled page."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return judge_urls(read_table(spark, tables_dir, "pages"), rules)
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many known credentials each document holds, and where it holds any secret."""
+    found = find_secrets(read_table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = joined_spans(F.filter("spans", lambda s: s["kind"] != "random"))
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(base, 256).alias("base_sha256"),
+        joined_spans(F.col("spans")).alias("spans"),
+    )
