@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklane.llm.near_duplicates import near_duplicate_groups
 from clicklane.llm.quality_rules import judge_quality
 from clicklane.llm.secret_scan import find_secrets, joined_spans
 from clicklane.llm.url_filter import judge_urls
@@ -45,3 +46,9 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(base, 256).alias("base_sha256"),
         joined_spans(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and group of near duplicates of every document."""
+    groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=4, radius=4)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
