@@ -19,28 +19,43 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(id, component) for every node: the smallest node id reachable from it.
+def _linked_down(pairs: DataFrame) -> DataFrame:
+    """Distinct (src, dst) with the larger id first, without loops."""
+    return pairs.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    ).distinct()
+
 
-    ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, until no label changes (the number of
-    rounds follows the graph's diameter).
+def linked_components(edges: DataFrame) -> DataFrame:
+    """(id, component) for every node on an edge to another: the smallest id reachable from it.
+
+    ``edges`` has ``src`` and ``dst`` (undirected). Each round first links the
+    larger neighbours of every node to its smallest neighbour, then its smaller
+    neighbours to the smallest of them, until only stars around the smallest
+    ids are left. Distances shrink by a factor in every round, so a chain of a
+    thousand nodes takes about ten.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    labels = _checkpointed(nodes.select("id", F.col("id").alias("label")))
-    try:
-        while True:
-            offers = both.join(labels, both.src == labels.id).select(F.col("dst").alias("id"), "label")
-            new = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
-            new = _checkpointed(new)
-            changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-            labels = new
-            if changed.isEmpty():
-                return labels.withColumnRenamed("label", "component")
-    finally:
-        both.unpersist()
+    links, before = _checkpointed(_linked_down(edges)), None
+    while True:
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("least"))
+        outer = both.join(least, "src").where(F.col("dst") > F.col("src"))
+        links = outer.select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
+        least = links.groupBy("src").agg(F.min("dst").alias("least"))
+        inner = links.join(least, "src")
+        inner = inner.select(F.explode(F.array(F.struct("src", F.col("least").alias("dst")), F.struct(F.col("dst").alias("src"), F.col("least").alias("dst")))).alias("l"))
+        links = _checkpointed(_linked_down(inner.select("l.*")))
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.col("dst") % 1000003)).first()
+        if state == before:
+            return links.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(
+                links.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()
+            )
+        before = state
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, component) for every node of ``nodes`` (``id``), also those without edges; see ``linked_components``."""
+    return nodes.join(linked_components(edges), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def identity_clusters(events: DataFrame) -> DataFrame:
