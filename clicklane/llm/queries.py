@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicklane.llm.near_duplicates import near_duplicate_groups
 from clicklane.llm.quality_rules import judge_quality
+from clicklane.llm.repeated_passages import remove_repeated_passages
 from clicklane.llm.secret_scan import find_secrets, joined_spans
 from clicklane.llm.url_filter import judge_urls
 from clicklane.sources.tables import read_table
@@ -52,3 +53,13 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document."""
     groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=4, radius=4)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, how many of them lie in repeated passages, and a digest of the others."""
+    cleaned = remove_repeated_passages(read_table(spark, tables_dir, "documents"), window=35)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    n_kept = F.when(words == "", F.lit(0)).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1)
+    return cleaned.select(
+        "doc_id", (n_kept + F.col("n_removed")).alias("n_words"), "n_removed", F.sha2(words, 256).alias("kept_sha256")
+    )

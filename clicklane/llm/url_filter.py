@@ -10,6 +10,7 @@ of the corpus the cascade then answers exactly, from a few bits per rule.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -40,43 +41,48 @@ def _word_and_bits(key: Column, words: int, level: int) -> tuple[Column, Column]
     return F.pmod(F.xxhash64(key, F.lit(2 * level)), F.lit(words)).cast("int"), reduce(Column.bitwiseOR, masks)
 
 
+def bloom_filter(keys: DataFrame, level: int = 0) -> Callable[[Column], Column]:
+    """Test for membership in ``keys`` (column ``key``) that is never wrong about members.
+
+    The filter takes ``BITS_PER_KEY`` bits a key, ``MAX_WORDS`` words at most.
+    Beyond that it accepts more and more other keys.
+    """
+    words = max(1, min(MAX_WORDS, keys.count() * BITS_PER_KEY // 64 + 1))
+    word, bits = _word_and_bits(F.col("key"), words, level)
+    empty = keys.sparkSession.range(words).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("long").alias("bits"))
+    filled = keys.select(word.alias("word"), bits.alias("bits")).unionByName(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = stored(filled.agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).getField("bits").alias("bitmap")), "bloom-filter")
+
+    def accepts(key: Column) -> Column:
+        word, bits = _word_and_bits(key, words, level)
+        return bitmap.scalar()[word].bitwiseAND(bits) == bits
+
+    return accepts
+
+
 class BloomCascade:
     """Exact membership of ``universe`` keys in ``listed`` keys (both DataFrames with one string column ``key``)."""
 
     def __init__(self, listed: DataFrame, universe: DataFrame):
-        self.levels: list[tuple[DataFrame, int]] = []
+        self.levels: list[Callable[[Column], Column]] = []
         inside = stored(listed.where(F.col("key").isNotNull()).distinct(), "listed-keys")
         if inside.isEmpty():
             return
-        self._add(inside)
-        outside = universe.where(self._accepts(F.col("key"), 0)).distinct().join(inside, "key", "left_anti")
+        self.levels.append(bloom_filter(inside))
+        outside = universe.where(self.levels[0](F.col("key"))).distinct().join(inside, "key", "left_anti")
         # ``outside`` are the keys to keep out of the newest filter, ``inside`` those that it holds.
         outside = stored(outside, "false-positives")
         while not outside.isEmpty():
-            self._add(outside)
+            self.levels.append(bloom_filter(outside, len(self.levels)))
             inside, outside = outside, stored(
-                inside.where(self._accepts(F.col("key"), len(self.levels) - 1)), "false-positives"
+                inside.where(self.levels[-1](F.col("key"))), "false-positives"
             )
 
-    def _add(self, keys: DataFrame) -> None:
-        words = max(1, min(MAX_WORDS, keys.count() * BITS_PER_KEY // 64 + 1))
-        word, bits = _word_and_bits(F.col("key"), words, len(self.levels))
-        empty = keys.sparkSession.range(words).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("long").alias("bits"))
-        filled = keys.select(word.alias("word"), bits.alias("bits")).unionByName(empty)
-        filled = filled.groupBy("word").agg(F.bit_or("bits").alias("bits"))
-        bitmap = filled.agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).getField("bits").alias("bitmap"))
-        self.levels.append((stored(bitmap, "bloom-filter"), words))
-
-    def _accepts(self, key: Column, level: int) -> Column:
-        bitmap, words = self.levels[level]
-        word, bits = _word_and_bits(key, words, level)
-        return bitmap.scalar().getItem(word).bitwiseAND(bits) == bits
-
     def contains(self, key: Column) -> Column:
         """Whether a key of the universe is listed: the first filter that rejects it decides."""
         answer = F.lit(len(self.levels) % 2 == 1)
         for level in reversed(range(len(self.levels))):
-            answer = F.when(self._accepts(key, level), answer).otherwise(F.lit(level % 2 == 1))
+            answer = F.when(self.levels[level](key), answer).otherwise(F.lit(level % 2 == 1))
         return answer
 
 
