@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklane.llm.near_duplicates import near_duplicate_groups
+from clicklane.llm.packing import pack_documents
 from clicklane.llm.quality_rules import judge_quality
 from clicklane.llm.repeated_passages import remove_repeated_passages
 from clicklane.llm.secret_scan import find_secrets, joined_spans
@@ -63,3 +66,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned.select(
         "doc_id", (n_kept + F.col("n_removed")).alias("n_words"), "n_removed", F.sha2(words, 256).alias("kept_sha256")
     )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return pack_documents(read_table(spark, tables_dir, "documents"), path, capacity=1024)
