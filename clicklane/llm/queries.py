@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklane.llm.license_scan import find_licenses
 from clicklane.llm.near_duplicates import near_duplicate_groups
 from clicklane.llm.packing import pack_documents
+from clicklane.llm.quality_classifier import classify_quality
 from clicklane.llm.quality_rules import judge_quality
 from clicklane.llm.repeated_passages import remove_repeated_passages
+from clicklane.llm.sampled_pieces import encode_sampled
 from clicklane.llm.secret_scan import find_secrets, joined_spans
 from clicklane.llm.url_filter import judge_urls
 from clicklane.sources.tables import read_table
@@ -72,3 +75,19 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack_documents(read_table(spark, tables_dir, "documents"), path, capacity=1024)
+
+
+def quality_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score and verdict of every document, learned from overlapping heuristics."""
+    return classify_quality(read_table(spark, tables_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in the documents."""
+    return find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two distinct segmentations of every document into pieces."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_sampled(read_table(spark, tables_dir, "documents"), path, count=2)
