@@ -58,7 +58,7 @@ def fingerprints(weights: np.ndarray) -> Callable[[Column], Column]:
             terms = Counter((text or "").encode().lower().split())
             if len(known) > CACHED:
                 known.clear()
-            for w in terms.keys() - known.keys():
+            for w in [w for w in terms if w not in known]:
                 known[w] = blake2b(w, digest_size=BITS // 8).digest() + weights[crc32(w) % BUCKETS].tobytes()
             words, times = list(terms), np.fromiter(terms.values(), np.float32, len(terms))
             total = np.zeros(BITS, np.float32)
