@@ -34,13 +34,20 @@ MEASURES = {
 def repeated_window_words(ids: np.ndarray, window: int = WINDOW) -> int:
     """How many words lie in a window of ``window`` words that occurs twice or more in the document.
 
-    ``window`` is a power of two. ``ids`` numbers the words; the numbers of
-    ever longer windows follow by numbering pairs of half as long ones.
+    ``window`` is a power of two. ``ids`` has a number below its length for each
+    word. Most documents repeat no window, which hashes show. For the others, the
+    numbers of ever longer windows follow by numbering pairs of half as long ones.
     """
     n = len(ids) - window + 1
     if n < 2:
         return 0
-    names, width = ids.astype(np.int64), 1
+    hashes = np.zeros(n, np.uint64)
+    for i in range(window):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + ids[i : i + n].astype(np.uint64)
+    hashes.sort()
+    if (hashes[1:] != hashes[:-1]).all():
+        return 0
+    names, width = ids, 1
     while width < window:
         pairs = names[:-width] * np.int64(len(ids) + 1) + names[width:]
         found, names = np.unique(pairs, return_inverse=True)
@@ -70,7 +77,7 @@ def text_counts(texts: pd.Series) -> pd.DataFrame:
         words = raw.split()
         lines = [line for line in raw.split(b"\n") if line.strip()]
         number: dict[bytes, int] = {}
-        ids = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words))
+        ids = np.fromiter(map(number.setdefault, words, range(len(words))), np.int64, len(words))
         rows.append(
             (
                 len(words),
