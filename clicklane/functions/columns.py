@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Format of event time text: day/month/year hour:minute:second, all padded.
-EVENT_TIME_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$"
+# A leap second would be moved into the next minute, so seconds end at 59.
+EVENT_TIME_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:[0-5]\d\z"
 
 # Characters of the host that the level-1 rule cuts: the first four
 # ("www.") and the last three (".au").
@@ -142,4 +143,4 @@ def stringify_struct(c: Column | str, members: list[str]) -> Column:
 def json_integer_text(text: Column | str) -> Column:
     """The BIGINT value of text that is a JSON integer literal within 64 bits, else NULL."""
     t = _col(text)
-    return F.when(t.rlike(r"^-?(0|[1-9][0-9]*)$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^-?(0|[1-9][0-9]*)\z"), t.try_cast("bigint"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklane.functions.columns import event_time, utc_date, utc_hour
@@ -109,55 +109,48 @@ def bot_scores(features: DataFrame, verdicts: DataFrame, folds: int = 5) -> Data
     return out
 
 
-def hourly_volume_anomalies(events: DataFrame, threshold: float = 4.0, max_delay_days: int = 7) -> DataFrame:
-    """Hours whose event volume on a site departs from its learned daily and weekly pattern.
+def hourly_volume_anomalies(events: DataFrame, threshold: float = 6.0, max_gap_hours: int = 168) -> DataFrame:
+    """Hours whose event volume on a site departs from its usual daily and weekly pattern.
 
-    Only lines with a plausible clock count: event time not after arrival
-    and at most ``max_delay_days`` before it (device clocks years off would
-    otherwise stretch the hour grid without bound). Per site, events are
-    counted per UTC hour of event time, with empty hours filled in between
-    the site's first and last hour. The expected
-    volume of an hour is the site's mean for that hour of the day scaled by
-    its weekday factor (the weekday's mean over the overall mean); the spread
-    is the standard deviation of the residuals per site and hour of day. An
-    hour is flagged when its robust score exceeds ``threshold``.
+    Per site, events are counted per UTC hour of event time. Empty hours
+    between two hours with events are filled in if they are at most
+    ``max_gap_hours`` apart, so an event with a wrong clock stands alone. The
+    expected volume is the site's median for that hour of the day, scaled by the
+    weekday's median ratio to it. The spread is the median absolute deviation
+    from the expected volume in that hour of the day, at least the square root
+    of that volume. Medians keep an anomaly from hiding itself. An hour is flagged when it
+    lies more than ``threshold`` spreads away.
     """
     t = event_time("timestamp")
-    lag = F.unix_seconds("received_at") - F.unix_seconds(t)
     counts = (
-        events.where(t.isNotNull() & (lag >= 0) & (lag <= max_delay_days * 86400))
+        events.where(t.isNotNull())
         .select(F.col("url_level1").alias("site"), utc_hour(t).alias("hour"))
         .groupBy("site", "hour")
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    span = counts.groupBy("site").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
-    grid = span.select(
-        "site", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour")
-    )
-    filled = grid.join(counts, ["site", "hour"], "left").select(
-        "site", "hour", F.coalesce("events", F.lit(0)).alias("events")
-    )
-    filled = filled.withColumn("hod", (F.pmod(F.unix_seconds("hour"), F.lit(86400)) / 3600).cast("int")).withColumn(
-        "dow", F.dayofweek(utc_date("hour"))
-    )
-    by_hod = filled.groupBy("site", "hod").agg(F.avg("events").alias("hod_mean"))
-    by_dow = filled.groupBy("site", "dow").agg(F.avg("events").alias("dow_mean"))
-    overall = filled.groupBy("site").agg(F.avg("events").alias("site_mean"))
-    x = (
-        filled.join(by_hod, ["site", "hod"])
-        .join(by_dow, ["site", "dow"])
-        .join(overall, "site")
-        .withColumn(
-            "expected",
-            F.col("hod_mean") * F.when(F.col("site_mean") > 0, F.col("dow_mean") / F.col("site_mean")).otherwise(1.0),
+    gap = (F.unix_seconds(F.lead("hour").over(Window.partitionBy("site").orderBy("hour"))) - F.unix_seconds("hour")) / 3600
+    empty = F.when(gap <= max_gap_hours, gap.cast("int") - 1).otherwise(0)
+    filled = (
+        counts.withColumn("empty", F.coalesce(empty, F.lit(0)))
+        .select("site", "hour", "events", F.explode(F.sequence(F.lit(0), F.col("empty"))).alias("after"))
+        .select(
+            "site",
+            F.timestamp_seconds(F.unix_seconds("hour") + 3600 * F.col("after")).alias("hour"),
+            F.when(F.col("after") == 0, F.col("events")).otherwise(0).alias("events"),
         )
-        .withColumn("residual", F.col("events") - F.col("expected"))
+        .withColumn("hod", (F.pmod(F.unix_seconds("hour"), F.lit(86400)) / 3600).cast("int"))
+        .withColumn("dow", F.dayofweek(utc_date("hour")))
     )
-    spread = x.groupBy("site", "hod").agg(F.stddev_pop("residual").alias("sd"))
-    y = x.join(spread, ["site", "hod"]).withColumn(
-        "score", F.col("residual") / F.greatest(F.col("sd"), F.sqrt(F.greatest(F.col("expected"), F.lit(1.0))))
+    hod, dow = Window.partitionBy("site", "hod"), Window.partitionBy("site", "dow")
+    usual = filled.withColumn("usual", F.median("events").over(hod))
+    factor = F.coalesce(F.median(F.when(F.col("usual") > 0, F.col("events") / F.col("usual"))).over(dow), F.lit(1.0))
+    expected = usual.withColumn("expected", F.col("usual") * factor)
+    expected = expected.withColumn("residual", F.col("events") - F.col("expected"))
+    deviation = 1.4826 * F.median(F.abs("residual")).over(hod)
+    scored = expected.withColumn(
+        "score", F.col("residual") / F.greatest(deviation, F.sqrt(F.greatest(F.col("expected"), F.lit(1.0))))
     )
-    return y.select(
+    return scored.select(
         "site",
         F.col("hour").alias("hour_start"),
         "events",

@@ -77,12 +77,12 @@ def activity_counts(activity: DataFrame, granularity: str = "day") -> DataFrame:
     )
 
 
-def approx_activity_counts(activity: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Daily counts with distinct users estimated by HyperLogLog++.
+def approx_activity_counts(activity: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Daily counts with distinct users estimated by HyperLogLog sketches.
 
-    The sketch has a fixed size per group, so the shuffle carries bounded
-    state no matter how many users a group has; ``relative_sd`` sets its
-    accuracy (1% by default). Small groups are counted exactly.
+    A sketch starts as a short list of hashes and grows to ``2 ** log2_size``
+    registers at most, so small groups cost little and are counted almost
+    exactly; large ones have a standard error of about 0.8 % by default.
     """
     return (
         activity.select(
@@ -91,7 +91,7 @@ def approx_activity_counts(activity: DataFrame, relative_sd: float = 0.01) -> Da
         .groupBy(*COUNT_KEYS)
         .agg(
             F.count("activity").alias("activity_count"),
-            F.approx_count_distinct("user_id", relative_sd).cast("double").alias("approx_user_count"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_size)), F.lit(0)).cast("double").alias("approx_user_count"),
         )
     )
 

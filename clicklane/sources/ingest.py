@@ -121,9 +121,14 @@ def is_one_object(value: Column) -> Column:
     declared fields, so the parser only tokenizes: anything after the first
     value that is not a comma breaks the array, a second value makes it
     longer than one, and a scalar, ``null`` or nested array is not an object.
+    A text with a closing bracket could end the array early and hide what
+    follows, so such a text must also parse as the member of an object.
     """
     arr = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(T.StructType([])), _SYNTAX_OPTIONS)
-    return F.coalesce((F.size(arr) == 1) & F.get(arr, 0).isNotNull(), F.lit(False))
+    member = T.StructType([T.StructField("v", T.StructType([]))])
+    obj = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), member, _SYNTAX_OPTIONS)
+    whole = ~F.contains(value, F.lit("]")) | obj.getField("v").isNotNull()
+    return F.coalesce((F.size(arr) == 1) & F.get(arr, 0).isNotNull() & whole, F.lit(False))
 
 
 def _status(v: Column, parsed: Column) -> Column:

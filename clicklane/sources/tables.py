@@ -21,23 +21,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over all task slots when its scan yields fewer partitions than slots.
-
-    Raw lines are parsed row by row, the most expensive step of every job.
-    A large input already arrives in many splits; only an input in a few
-    unsplittable pieces (small files, one row group) gets a round-robin
-    shuffle, which is then cheap because the input is small.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw collector lines, spread over the task slots when they arrive in few splits."""
-    return spread(read_table(spark, tables_dir, EVENT_LINES))
+    """The raw collector lines, in the splits that the scan yields."""
+    return read_table(spark, tables_dir, EVENT_LINES)
 
 
 # Schema documents already read, by (folder, schema_id). A schema version is

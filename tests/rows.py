@@ -35,7 +35,7 @@ BOUNDED_SCHEMA = """{"type": "object", "properties": {
 
 
 def event(eid="1", sid="s1", uid="7", ip="10.0.0.1", action="page_view",
-          url="https://www.example.com.au/articles", ts="02/02/2017 20:22:00") -> str:
+          url="https://www.example.com.au/tiling", ts="17/03/2026 06:41:09") -> str:
     """A made-up event line; ``uid`` is inserted as raw JSON text."""
     return (
         f'{{"event_id":"{eid}","user":{{"session_id":"{sid}","id":{uid},"ip":"{ip}"}},'

@@ -69,7 +69,7 @@ def test_invalid_and_corrupt_records(spark):
     c = ingest.classify(df, TYPED_SCHEMA)
     invalid = sorted(quality.invalid_records(c).collect(), key=lambda r: str(r.event_id))
     assert [tuple(r) for r in invalid] == [
-        ("3", None, "page_view", "https://www.example.com.au/articles", "02/02/2017 20:22:00"),
+        ("3", None, "page_view", "https://www.example.com.au/tiling", "17/03/2026 06:41:09"),
         (None, None, None, None, None),
     ]
     assert [r.corrupt_record for r in quality.corrupt_records(c).collect()] == [corrupt, corrupt]

@@ -19,7 +19,7 @@ from clicklane.functions.columns import (
         ("https://www.example.org/", ("example.", "", None)),
         ("https://e.io", ("", None, None)),
         ("https://ex.test", ("", None, None)),
-        ("https://www.example.com.au/get_quotes_simple?search_str=sfdg", ("example.com", "get_quotes_simple?search_str=sfdg", None)),
+        ("https://www.example.com.au/offers?area=north&sort=price", ("example.com", "offers?area=north&sort=price", None)),
         ("https://blog.example.net/x/#top/", (".example.", "x", "#top")),
         # No scheme: piece 3 is 'plumbers', so the levels shift.
         ("www.example.com.au/find/plumbers", ("b", None, None)),
@@ -47,14 +47,16 @@ def test_site_from_host(spark):
 @pytest.mark.parametrize(
     "text, when, day, hour",
     [
-        ("02/02/2017 20:22:00", dt.datetime(2017, 2, 2, 20, 22), "2017020200", "2017020220"),
-        ("01/03/2017 09:59:59", dt.datetime(2017, 3, 1, 9, 59, 59), "2017030100", "2017030109"),
+        ("17/03/2026 06:41:09", dt.datetime(2026, 3, 17, 6, 41, 9), "2026031700", "2026031706"),
+        ("05/11/2025 09:59:59", dt.datetime(2025, 11, 5, 9, 59, 59), "2025110500", "2025110509"),
         ("31/02/2024 01:00:00", None, None, None),
         ("3/2/2024 01:00:00", None, None, None),
-        (" 02/02/2017 20:22:00", None, None, None),
+        (" 17/03/2026 06:41:09", None, None, None),
         ("2026-03-01T15:42:51Z", None, None, None),
         ("1772398205", None, None, None),
         ("02/02/2017 24:00:00", None, None, None),
+        ("31/12/2026 23:59:60", None, None, None),
+        ("31/12/2026 23:59:59\n", None, None, None),
         ("", None, None, None),
         (None, None, None, None),
     ],

@@ -127,3 +127,26 @@ def test_arrival_lag_quantiles_are_rank_bounded(spark, sf001):
             # Counts are whole numbers: on a day with few lines no value can land
             # within 1% of q*n, so one rank of slack is the tightest possible bound.
             assert abs(np.sum(v <= x) - q * len(v)) <= max(0.01 * len(v), 1.0)
+
+
+def _hours(spark, days: int, spikes: dict[int, int]):
+    """Made-up events of one site: ten an hour, more in the hours of ``spikes``."""
+    hours = spark.range(days * 24).select(F.timestamp_seconds(F.lit(1_772_323_200) + 3600 * F.col("id")).alias("t"), "id")
+    n = F.lit(10)
+    for hour, events in spikes.items():
+        n = F.when(F.col("id") == hour, events).otherwise(n)
+    return hours.select(
+        F.lit("a.com").alias("url_level1"), F.date_format("t", "dd/MM/yyyy HH:mm:ss").alias("timestamp"), F.explode(F.sequence(F.lit(1), n)).alias("i")
+    )
+
+
+def test_volume_anomalies_do_not_hide_themselves(spark):
+    flagged = lambda events: models.hourly_volume_anomalies(events).where("is_anomaly").count()
+    assert flagged(_hours(spark, 14, {})) == 0
+    assert flagged(_hours(spark, 14, {100: 2000})) == 1
+    assert flagged(_hours(spark, 30, {100: 2000, 340: 2000})) == 2
+
+
+def test_chain_of_links_is_one_component(spark):
+    chain = spark.range(1000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    assert {r["component"] for r in graph.linked_components(chain).collect()} == {0}

@@ -67,7 +67,7 @@ def lines(draw):
         i = text.index('"', 1) if text.count('"') > 1 else 0
         text = text[:i] + text[i + 1 :]
     elif how == "trail":
-        text = text + draw(st.sampled_from([" ", "\t", " x", "}", "\n"]))
+        text = text + draw(st.sampled_from([" ", "\t", " x", "}", "\n", "]", "] junk", " ] [ {}", ',"x":{}']))
     return text
 
 
