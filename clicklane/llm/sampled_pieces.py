@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Parts of a text that no piece crosses: words with the spaces before them, and line breaks.
 CELL = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-GROUP = 1 << 19  # characters whose lattices are held at once
+GROUP = 1 << 20  # characters whose lattices are held at once
 SEGMENTATION = "doc_id long, sample int, pieces array<int>, log_prob double, inclusion double"
 
 
@@ -80,7 +80,7 @@ class Lattice:
         self.start = self.stop - sizes
         total, width = int(self.stop[-1]) + 1, pieces.longest
         self.piece = np.full((total, width), -1, np.int32)
-        weight = np.full((total, width), -np.inf)
+        weight = np.full((total, width), -np.inf, np.float32)
         text = np.frombuffer("\0".join([*cells, ""]).encode("utf-32-le"), np.uint32).astype(np.uint64)
         left = np.repeat(self.stop, sizes + 1) - np.arange(total)
         at, names = np.flatnonzero(left), np.zeros(total, np.uint64)
@@ -101,10 +101,12 @@ class Lattice:
         for places in np.split(order, np.flatnonzero(np.diff(left[order])) + 1)[1:]:
             ways = weight[places] + best[places[:, None] + steps]
             top = ways.max(1)
-            best[places] = top + np.log(np.exp(ways - top[:, None]).sum(1))
-            weight[places] = np.exp(ways - best[places][:, None])
+            ways = np.exp((ways - top[:, None]).astype(np.float32))
+            total = ways.sum(1)
+            best[places] = top + np.log(total)
+            weight[places] = ways / total[:, None]
         weight[self.stop] = 0
-        self.share = np.cumsum(weight, axis=1, dtype=np.float32)
+        self.share = np.cumsum(weight, axis=1)
         self.prob = weight
 
     def walk(self, at: np.ndarray, stop: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -112,7 +114,10 @@ class Lattice:
         steps, alive, at = [np.empty((3, 0), np.int64)], np.flatnonzero(at < stop), at.copy()
         while len(alive):
             here = at[alive]
-            n = (self.share[here] <= rng.random((len(alive), 1), np.float32) * self.share[here, -1:]).sum(1)
+            share = self.share[here]
+            last = share[:, -1]
+            drawn = np.minimum(rng.random(len(alive), np.float32) * last, np.nextafter(last, np.float32(0)))
+            n = (share <= drawn[:, None]).sum(1)
             steps.append(np.stack((alive, here, n)))
             at[alive] += n + 1
             alive = alive[at[alive] < stop[alive]]
@@ -132,13 +137,13 @@ def sample_segmentations(
     found, regions = [], []
     value, path, first, barred = rng.gumbel(), lattice.walk(start, stop, rng), 0, []
     while True:
-        chosen = lattice.prob[path[1], path[2]]
+        chosen = lattice.prob[path[1], path[2]].astype(float)
         before = np.concatenate(([0.0], np.cumsum(np.log(chosen))))
         found.append((path, float(before[-1])))
         # What is left of the region: this path up to some piece, then any other piece.
         rest = 1 - chosen[first:]
         rest[:1] -= lattice.prob[path[1, first : first + 1], barred].sum() if barred else 0
-        at = np.flatnonzero(rest > 1e-12)
+        at = np.flatnonzero(rest > 1e-6)
         location = before[first + at] + np.log(rest[at])
         values = location - np.log(np.exp(location - value) + rng.exponential(size=len(at)))
         for i in np.argsort(-values)[:count]:
@@ -149,7 +154,7 @@ def sample_segmentations(
             break
         value, path, first, barred = regions.pop(0)
         cell, here, _ = path[:, first]
-        weights = lattice.prob[here].copy()
+        weights = lattice.prob[here].astype(float)
         weights[barred] = 0
         n = int((np.cumsum(weights) <= rng.random() * weights.sum()).sum())
         after = lattice.walk(np.append(here + n + 1, start[cell + 1 :]), stop[cell:], rng)
