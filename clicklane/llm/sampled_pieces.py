@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Parts of a text that no piece crosses: words with the spaces before them, and line breaks.
 CELL = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-GROUP = 1 << 20  # characters whose lattices are held at once
+GROUP = 1 << 19  # characters whose lattices are held at once
 SEGMENTATION = "doc_id long, sample int, pieces array<int>, log_prob double, inclusion double"
 
 
@@ -52,11 +52,12 @@ class Pieces:
         self.id = {self.model.id_to_piece(i): i for i in plain}
         self.longest = max(map(len, self.id))
         self.byte = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        # Sorted 64-bit names of the pieces, by which whole texts are looked up at once.
-        names = np.array([_name(p) for p in self.id], np.uint64)
+        # Sorted 64-bit names of the pieces and all their beginnings (id -1), by which whole texts are looked up at once.
+        begins = {p[:n]: -1 for p in self.id for n in range(1, len(p))} | self.id
+        names = np.array([_name(p) for p in begins], np.uint64)
         order = np.argsort(names)
         self.names = np.append(names[order], ~np.uint64(0))
-        self.named = np.array(list(self.id.values()), np.int32)[order]
+        self.named = np.append(np.array(list(begins.values()), np.int32)[order], np.int32(-1))
         self.log_prob = np.full(size, -np.log(size))
         self.log_prob[plain] = -np.log(10 - np.array([self.model.get_score(i) for i in plain]))
 
@@ -88,13 +89,16 @@ class Lattice:
             at = at[left[at] > n]
             names[at] = names[at] * _STEP + text[at + n]
             found = np.searchsorted(pieces.names, names[at])
-            known = pieces.names[found] == names[at]
-            self.piece[at[known], n] = ids = pieces.named[found[known]]
-            weight[at[known], n] = pieces.log_prob[ids]
+            begun = pieces.names[found] == names[at]
+            ids = np.where(begun, pieces.named[found], -1)
+            known = ids >= 0
+            self.piece[at[known], n] = ids[known]
+            weight[at[known], n] = pieces.log_prob[ids[known]]
             if n == 0:
                 for i in at[~known].tolist():
                     self.piece[i, 0] = pieces.byte[text[i]] if text[i] < 128 else -1 - int(text[i])
                     weight[i, 0] = pieces.log_prob[0] * len(chr(int(text[i])).encode())
+            at = at[begun]
         best = np.zeros(total + width)
         order = np.argsort(left, kind="stable")
         steps = np.arange(1, width + 1)
@@ -117,7 +121,7 @@ class Lattice:
             share = self.share[here]
             last = share[:, -1]
             drawn = np.minimum(rng.random(len(alive), np.float32) * last, np.nextafter(last, np.float32(0)))
-            n = (share <= drawn[:, None]).sum(1)
+            n = (share > drawn[:, None]).argmax(1)
             steps.append(np.stack((alive, here, n)))
             at[alive] += n + 1
             alive = alive[at[alive] < stop[alive]]
