@@ -1,25 +1,20 @@
 """Incremental maintenance of the daily counts and of an activity table keyed by event.
 
-Files are ingested in arrival order (``received_at``, then ``file_name``),
-in batches of consecutive files.
+Lines are ingested in arrival order (``received_at``), one batch per arrival.
 
-Counts store (``CountsStore``), all append-only Parquet under one folder:
+Counts store (``CountsStore``), all written once and never replaced:
 
 * ``pairs``   - distinct (group key, user_id) pairs, partitioned by day bucket;
   a batch appends only pairs not stored before, so distinct users stay exact
   across batches (a count of stored pairs, never a sum of batch counts);
-* ``deltas``  - per batch and group: actions added and new users added;
+* ``counts``  - the whole counts table as of each batch, in a folder of its own;
 * ``commits`` - one row per (batch, attempt, file), written last.
 
-Every row carries the id of the attempt that wrote it, and readers keep only
-rows of committed attempts. A batch stopped half-way (or an executor lost
-during a write) leaves rows of an uncommitted attempt behind, which no reader
-sees; on restart the batch runs again in full under a new attempt id, and
-committed files are skipped. Appending never reads and overwrites the same
-files, so writes need no lineage tricks.
-
-The counts table is the committed deltas summed per group: each (group,
-user) pair is new in exactly one committed batch.
+Every row of ``pairs`` carries the id of the attempt that wrote it, and readers
+keep only rows of committed attempts. A batch stopped half-way (or an executor
+lost during a write) leaves rows of an uncommitted attempt behind, which no
+reader sees; on restart the batch runs again in full under a new attempt id, and
+committed files are skipped.
 """
 
 from __future__ import annotations
@@ -36,12 +31,13 @@ from pyspark.errors import AnalysisException
 from clicklane.functions.columns import time_bucket, utc_date
 from clicklane.operators import reports
 from clicklane.sources import ingest
+from clicklane.sources.arrivals import Arrivals, store_by_arrival
 from clicklane.sources.tables import event_lines, fresh_dir, schema_document
 
 KEYS = reports.COUNT_KEYS
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Parquet at ``path`` with the given schema, or no rows when nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -49,28 +45,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def file_order(lines: DataFrame) -> list[tuple[str, object]]:
-    """Delivered files in arrival order, as (file_name, received_at).
-
-    One row per file: the list is as long as the number of files, not lines.
-    """
-    files = lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
-    return [(r["file_name"], r["received_at"]) for r in files.orderBy("received_at", "file_name").collect()]
-
-
-def batches_by_arrival(files: list[tuple[str, object]], per_batch: str = "received_at") -> list[list[str]]:
-    """Consecutive files grouped into batches: one per distinct arrival time, or one per file."""
-    out: list[list[str]] = []
-    last = object()
-    for name, received in files:
-        key = received if per_batch == "received_at" else name
-        if not out or key != last:
-            out.append([])
-        out[-1].append(name)
-        last = key
-    return out
-
-
 class StopRequested(RuntimeError):
     """Raised by the ingest to simulate a stop in the middle of a batch."""
 
@@ -114,10 +88,6 @@ class CountsStore:
     def pairs_path(self) -> str:
         return f"{self.root}/pairs"
 
-    @property
-    def deltas_path(self) -> str:
-        return f"{self.root}/deltas"
-
     @property
     def commits_path(self) -> str:
         return f"{self.root}/commits"
@@ -132,14 +102,9 @@ class CountsStore:
         )
 
     @property
-    def deltas_schema(self) -> T.StructType:
+    def counts_schema(self) -> T.StructType:
         return T.StructType(
-            list(self.keys.fields)
-            + [
-                T.StructField("activity_count", T.LongType()),
-                T.StructField("new_users", T.LongType()),
-                T.StructField("attempt", T.StringType()),
-            ]
+            list(self.keys.fields) + [T.StructField("activity_count", T.LongType()), T.StructField("user_count", T.LongType())]
         )
 
     COMMITS = T.StructType(
@@ -156,14 +121,18 @@ class CountsStore:
     def commits(self) -> DataFrame:
         return self._read(self.commits_path, self.COMMITS)
 
-    def committed_tags(self) -> set[str]:
-        """Tags of committed work (file names, or stream batch ids): one small row each."""
-        return {r["tag"] for r in self.commits().select("tag").distinct().collect()}
+    def is_committed(self, tag: str) -> bool:
+        """Whether the work named ``tag`` (a file, or a stream's batch) is part of the counts."""
+        return not self.commits().where(F.col("tag") == tag).isEmpty()
+
+    def last_commit(self) -> tuple[int, str | None]:
+        """Number and attempt of the newest committed batch; (-1, None) before the first."""
+        last = self.commits().agg(F.max(F.struct("batch", "attempt")).alias("last")).first()["last"]
+        return (last["batch"], last["attempt"]) if last else (-1, None)
 
     def committed(self, df: DataFrame) -> DataFrame:
         """Rows of ``df`` written by committed attempts."""
-        attempts = self.commits().select("attempt").distinct()
-        return df.join(F.broadcast(attempts), "attempt", "left_semi")
+        return df.join(self.commits().select("attempt"), "attempt", "left_semi")
 
     def pairs(self, parts: list | None = None) -> DataFrame:
         p = self._read(self.pairs_path, self.pairs_schema)
@@ -175,25 +144,25 @@ class CountsStore:
             p = p.where(cond)
         return self.committed(p)
 
-    def deltas(self) -> DataFrame:
-        return self.committed(self._read(self.deltas_path, self.deltas_schema))
+    def _counts_of(self, attempt: str | None) -> DataFrame:
+        if attempt is None:
+            return self.spark.createDataFrame([], self.counts_schema)
+        return self.spark.read.schema(self.counts_schema).parquet(f"{self.root}/counts/{attempt}")
 
     def counts(self) -> DataFrame:
-        """The stored counts table: committed deltas summed per group."""
-        return self.deltas().groupBy(*self.key_names).agg(
-            F.sum("activity_count").cast("bigint").alias("activity_count"),
-            F.sum("new_users").cast("bigint").alias("user_count"),
-        )
+        """The counts table as stored with the newest committed batch."""
+        return self._counts_of(self.last_commit()[1])
 
-    def merge(
-        self, batch_no: int, tags: list[str], rows: DataFrame, stop_before_commit: bool = False, extra=None
-    ) -> str:
-        """Merge one batch of rows (the key columns plus ``user_id``) and commit it under ``tags``.
+    def merge(self, tags: DataFrame | str, rows: DataFrame, stop_before_commit: bool = False, extra=None) -> None:
+        """Merge one batch of rows (the key columns plus ``user_id``) and commit it.
 
-        ``extra``, if given, is called with the attempt id before the commit,
-        to append further rows that become visible with this batch.
+        ``tags`` names the work done: one text, or a column ``tag`` of texts,
+        such as file names. ``extra``, if given, is called with the attempt id
+        before the commit, to append further rows that become visible with
+        this batch.
         """
         attempt = uuid.uuid4().hex
+        last, before = self.last_commit()
         keys = self.key_names
         rows = rows.select(*keys, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -207,23 +176,20 @@ class CountsStore:
                 "append"
             ).partitionBy(self.partition).parquet(self.pairs_path)
             zero = F.lit(0).cast("bigint")
-            actions = rows.groupBy(*keys).agg(F.count(self.action).alias("activity_count"), zero.alias("new_users"))
-            users = new_pairs.groupBy(*keys).agg(zero.alias("activity_count"), F.count("user_id").alias("new_users"))
-            delta = actions.unionByName(users).groupBy(*keys).agg(
-                F.sum("activity_count").cast("bigint").alias("activity_count"),
-                F.sum("new_users").cast("bigint").alias("new_users"),
+            actions = rows.groupBy(*keys).agg(F.count(self.action).alias("activity_count"), zero.alias("user_count"))
+            users = new_pairs.groupBy(*keys).agg(zero.alias("activity_count"), F.count("user_id").alias("user_count"))
+            merged = self._counts_of(before).unionByName(actions).unionByName(users).groupBy(*keys).agg(
+                F.sum("activity_count").alias("activity_count"), F.sum("user_count").alias("user_count")
             )
-            delta.withColumn("attempt", F.lit(attempt)).select(*self.deltas_schema.fieldNames()).write.mode(
-                "append"
-            ).parquet(self.deltas_path)
+            merged.write.parquet(f"{self.root}/counts/{attempt}")
             new_pairs.unpersist()
             if extra is not None:
                 extra(attempt)
             if stop_before_commit:
-                raise StopRequested(f"stopped before committing batch {batch_no}")
-            commit = self.spark.createDataFrame([(batch_no, attempt, t) for t in tags], self.COMMITS)
+                raise StopRequested(f"stopped before committing batch {last + 1}")
+            done = self.spark.range(1).select(F.lit(tags).alias("tag")) if isinstance(tags, str) else tags
+            commit = done.select(F.lit(last + 1).cast("long").alias("batch"), F.lit(attempt).alias("attempt"), "tag")
             commit.coalesce(1).write.mode("append").parquet(self.commits_path)
-            return attempt
         finally:
             rows.unpersist()
 
@@ -236,32 +202,36 @@ def day_rows(activity: DataFrame) -> DataFrame:
 
 
 def ingest_files(
-    spark: SparkSession,
-    lines: DataFrame,
-    schema,
-    store: CountsStore,
-    per_batch: str = "received_at",
-    stop_in_batch: int | None = None,
+    arrivals: Arrivals, schema, store: CountsStore, file_by_file: bool = False, stop_in_batch: int | None = None
 ) -> CountsStore:
-    """Merge every file not yet committed into ``store``, batch by batch, in arrival order.
+    """Merge every file not yet committed into ``store``, one arrival after another.
 
+    ``file_by_file`` makes each file of an arrival a batch of its own.
     ``stop_in_batch`` stops the run inside that batch, after its rows are
     written but before its commit, as an interrupted run would.
     """
-    done = store.committed_tags()
-    pending = [(n, r) for n, r in file_order(lines) if n not in done]
-    for i, files in enumerate(batches_by_arrival(pending, per_batch)):
-        batch_lines = lines.where(F.col("file_name").isin(files))
-        activity = reports.user_activity(batch_lines, schema)
-        store.merge(i, files, day_rows(activity), stop_before_commit=(stop_in_batch == i))
+    batch_no = 0
+    for time in arrivals.times:
+        done = store.commits().select(F.col("tag").alias("file_name"))
+        lines = arrivals.at(time).join(done, "file_name", "left_anti")
+        files = lines.select(F.col("file_name").alias("tag")).distinct()
+        names = [r["tag"] for r in files.orderBy("tag").collect()] if file_by_file else [None]
+        for name in names:
+            batch = lines if name is None else lines.where(F.col("file_name") == name)
+            tags = files if name is None else name
+            if name is None and files.isEmpty():
+                continue
+            rows = day_rows(reports.user_activity(batch, schema))
+            store.merge(tags, rows, stop_before_commit=(stop_in_batch == batch_no))
+            batch_no += 1
     return store
 
 
-def incremental_activity_counts(spark: SparkSession, tables_dir: str, per_batch: str = "received_at") -> DataFrame:
+def incremental_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts kept current by merging each arriving batch of files into a stored table."""
     doc = schema_document(spark, tables_dir, 2)
     store = CountsStore(spark, fresh_dir(spark, "incremental_counts"))
-    ingest_files(spark, event_lines(spark, tables_dir), doc, store, per_batch)
+    ingest_files(store_by_arrival(event_lines(spark, tables_dir)), doc, store)
     return store.counts()
 
 
@@ -272,13 +242,13 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str, stop_in_batch
     restart skips committed files and runs the interrupted batch again.
     """
     doc = schema_document(spark, tables_dir, 2)
-    lines = event_lines(spark, tables_dir)
+    arrivals = store_by_arrival(event_lines(spark, tables_dir))
     store = CountsStore(spark, fresh_dir(spark, "resumed_counts"))
     try:
-        ingest_files(spark, lines, doc, store, stop_in_batch=stop_in_batch)
+        ingest_files(arrivals, doc, store, stop_in_batch=stop_in_batch)
     except StopRequested:
         pass
-    ingest_files(spark, lines, doc, store)
+    ingest_files(arrivals, doc, store)
     return store.counts()
 
 
@@ -300,47 +270,61 @@ def upsert_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def upsert_activity_by_event_id(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
-    """Activity rows upserted by event id, batch by batch; a later line replaces an earlier one.
+STORED_ACTIVITY = (
+    "event_id string, line_id long, received_at timestamp, line_no long, user_id long, time_stamp string,"
+    " url_level1 string, url_level2 string, url_level3 string, activity string"
+)
+
 
-    The stored table is partitioned by a hash bucket of the event id. Each
-    batch rewrites only the buckets its events fall in (dynamic partition
-    overwrite); the merged rows are checkpointed to the shared folder first,
-    so the write never reads the files it replaces.
+@dataclass
+class ActivityStore:
+    """Activity rows by event id: each batch adds a folder of versions, and readers take the latest of each event.
+
+    ``commits`` names the folders that make up the table after each batch, so
+    a batch stopped half-way changes nothing. After ``merge_after`` batches the
+    versions are merged into one folder.
     """
+
+    spark: SparkSession
+    root: str
+    merge_after: int = 16
+
+    def _folders(self) -> tuple[int, list[str]]:
+        commits = read_or_empty(self.spark, f"{self.root}/commits", "batch int, folders array<string>")
+        last = commits.orderBy(F.desc("batch")).first()
+        return (last["batch"], last["folders"]) if last else (-1, [])
+
+    def _latest(self, folders: list[str]) -> DataFrame:
+        empty = self.spark.createDataFrame([], STORED_ACTIVITY)
+        return upsert_latest(self.spark.read.schema(STORED_ACTIVITY).parquet(*folders) if folders else empty, empty)
+
+    def rows(self) -> DataFrame:
+        """The latest version of every event."""
+        return self._latest(self._folders()[1])
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add a batch of versions."""
+        last, folders = self._folders()
+        folders = [*folders, f"{self.root}/versions-{uuid.uuid4().hex}"]
+        rows.select(*UPSERT_COLUMNS).write.parquet(folders[-1])
+        if len(folders) > self.merge_after:
+            merged = f"{self.root}/merged-{uuid.uuid4().hex}"
+            self._latest(folders).write.parquet(merged)
+            folders = [merged]
+        commit = self.spark.createDataFrame([(last + 1, folders)], "batch int, folders array<string>")
+        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+
+
+def upsert_activity_by_event_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity rows upserted by event id, arrival by arrival; a later line replaces an earlier one."""
     doc = schema_document(spark, tables_dir, 2)
-    lines = event_lines(spark, tables_dir)
-    root = fresh_dir(spark, "activity_by_event")
-    bucket = F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int").alias("bucket")
-    schema = T.StructType(
-        [
-            T.StructField("event_id", T.StringType()),
-            T.StructField("line_id", T.LongType()),
-            T.StructField("received_at", T.TimestampType()),
-            T.StructField("line_no", T.LongType()),
-            T.StructField("user_id", T.LongType()),
-            T.StructField("time_stamp", T.StringType()),
-            T.StructField("url_level1", T.StringType()),
-            T.StructField("url_level2", T.StringType()),
-            T.StructField("url_level3", T.StringType()),
-            T.StructField("activity", T.StringType()),
-            T.StructField("bucket", T.IntegerType()),
-        ]
-    )
-    for files in batches_by_arrival(file_order(lines)):
-        batch_lines = lines.where(F.col("file_name").isin(files))
-        valid = ingest.valid_records(batch_lines, doc)
-        rows = reports.activity_rows(
-            valid.withColumn("event_id", F.col("record.event_id")), keep=["event_id", "line_id", "received_at", "line_no"]
-        ).where(F.col("event_id").isNotNull())
-        rows = rows.select(*UPSERT_COLUMNS, bucket)
-        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-        if not touched:
-            continue
-        stored = read_or_empty(spark, root, schema).where(F.col("bucket").isin(touched))
-        merged = upsert_latest(stored, rows).select(*UPSERT_COLUMNS, bucket).checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(root)
-    return read_or_empty(spark, root, schema).select("event_id", "line_id", *reports.ACTIVITY_COLUMNS)
+    arrivals = store_by_arrival(event_lines(spark, tables_dir))
+    store = ActivityStore(spark, fresh_dir(spark, "activity_by_event"))
+    for time in arrivals.times:
+        valid = ingest.valid_records(arrivals.at(time), doc).withColumn("event_id", F.col("record.event_id"))
+        rows = reports.activity_rows(valid, keep=["event_id", "line_id", "received_at", "line_no"])
+        store.upsert(rows.where(F.col("event_id").isNotNull()))
+    return store.rows().select("event_id", "line_id", *reports.ACTIVITY_COLUMNS)
 
 
 # -- late-day backfill ----------------------------------------------------------

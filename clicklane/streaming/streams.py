@@ -25,7 +25,8 @@ from clicklane.functions.columns import event_time, utc_hour
 from clicklane.operators import reports
 from clicklane.plans.incremental import CountsStore, StopRequested, day_rows, read_or_empty
 from clicklane.sources import ingest
-from clicklane.sources.tables import EVENT_LINES, fresh_dir, read_table, schema_document
+from clicklane.sources.arrivals import store_by_arrival
+from clicklane.sources.tables import event_lines, fresh_dir, schema_document
 
 LINE_SCHEMA = T.StructType(
     [
@@ -38,18 +39,16 @@ LINE_SCHEMA = T.StructType(
 )
 
 
-def stage_arrivals(spark: SparkSession, lines: DataFrame, landing: str) -> int:
+def stage_arrivals(lines: DataFrame, landing: str) -> int:
     """Append the lines to ``landing`` one arrival time at a time, oldest first; returns the count.
 
     Each arrival time is its own write, so the file source meets the lines
-    in arrival order. One row per arrival time comes to the driver.
+    in arrival order.
     """
-    arrivals = [r[0] for r in lines.select("received_at").distinct().orderBy("received_at").collect()]
-    for t in arrivals:
-        lines.where(F.col("received_at") == F.lit(t)).select(*LINE_SCHEMA.fieldNames()).write.mode("append").parquet(
-            landing
-        )
-    return len(arrivals)
+    arrivals = store_by_arrival(lines.select(*LINE_SCHEMA.fieldNames()))
+    for time in arrivals.times:
+        arrivals.at(time).write.mode("append").parquet(landing)
+    return len(arrivals.times)
 
 
 def line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -68,9 +67,7 @@ def _run(writer, checkpoint: str) -> None:
 def _staged(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[str, str]:
     root = fresh_dir(spark, purpose)
     landing = f"{root}/landing"
-    # Staged as stored (not spread over the task slots), so each arrival lands
-    # in as few files as the table keeps it in.
-    stage_arrivals(spark, read_table(spark, tables_dir, EVENT_LINES), landing)
+    stage_arrivals(event_lines(spark, tables_dir), landing)
     return root, landing
 
 
@@ -86,10 +83,10 @@ def counts_writer(store: CountsStore, schema, fail_in_batch: int | None = None,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        if tag in store.committed_tags():
+        if store.is_committed(tag):
             return
         activity = reports.activity_rows(ingest.valid_records(batch.select("line_id", "value"), schema))
-        store.merge(batch_id, [tag], day_rows(activity), stop_before_commit=(fail_in_batch == batch_id))
+        store.merge(tag, day_rows(activity), stop_before_commit=(fail_in_batch == batch_id))
         if fail_after_commit == batch_id:
             raise StopRequested(f"stopped after committing micro-batch {batch_id}")
 
@@ -124,7 +121,7 @@ def stream_restart_from_checkpoint(spark: SparkSession, tables_dir: str, files_p
         try:
             _run(writer, checkpoint)
         except Exception as e:
-            if "stopped" not in str(e):
+            if StopRequested.__name__ not in str(e):
                 raise
     return store.counts()
 
@@ -226,44 +223,53 @@ def dedup_within(window_us: int = DAY_US):
     """The state function for deduplication within ``window_us`` microseconds.
 
     A line is kept unless a copy of its text was received at most that long
-    before it. State per text: when its latest copy (kept or not) was
-    received. The event-time timeout drops the state once the stream has
-    moved a full window past that copy, when no later line could match it.
-    Defined as a closure so executors need only pandas to run it.
+    before it. A line that lands after a later copy counts as one if the two
+    are at most that long apart. State per text: when its latest copy (kept or
+    not) was received. The state goes when no copy has come for twice the
+    window by the clock, which leaves a delayed stream a full window to catch
+    up. Defined as a closure so executors need only pandas to run it.
     """
 
     def dedup_group(key, frames, state):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(frames), ignore_index=True)
+        # The text itself is in the key: its copies need not be held.
+        pdf = pd.concat([f.drop(columns="value") for f in frames], ignore_index=True)
         pdf = pdf.sort_values(["received_us", "file_name", "line_no", "line_id"], kind="stable")
         last = int(state.get[0]) if state.exists else None
         keep = []
         for received in pdf["received_us"].tolist():
-            keep.append(last is None or received - last > window_us)
-            last = int(received)
-        state.update((last,))
-        state.setTimeoutTimestamp((last + window_us) // 1000)
-        kept = pdf.loc[keep, ["line_id", "value"]]
+            keep.append(last is None or abs(received - last) > window_us)
+            last = received if last is None else max(last, received)
+        state.update((int(last),))
+        state.setTimeoutTimestamp((int(pdf["landed_us"].max()) + 2 * window_us) // 1000)
+        kept = pdf.loc[keep, ["line_id"]].assign(value=key[0])
         if len(kept):
             yield kept
 
     return dedup_group
 
 
+def first_copies(lines: DataFrame, window_us: int = DAY_US) -> DataFrame:
+    """The lines of a stream without repeats of a text within the window; none is dropped for being late."""
+    # The watermark follows the time of the micro-batch, behind which no line can be.
+    timed = (
+        ingest.non_blank(lines)
+        .withColumn("landed", F.current_timestamp())
+        .withWatermark("landed", "1 second")
+        .withColumn("landed_us", F.unix_micros("landed"))
+        .withColumn("received_us", F.unix_micros("received_at"))
+    )
+    return timed.groupBy("value").applyInPandasWithState(
+        dedup_within(window_us), DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
 def stream_dedup_lines(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Redelivered lines dropped from the stream, each text remembered for one day."""
     root, landing = _staged(spark, tables_dir, "stream_dedup")
-    lines = ingest.non_blank(line_stream(spark, landing, files_per_batch))
-    kept = (
-        lines.withColumn("received_us", F.unix_micros("received_at"))
-        .withWatermark("received_at", "1 second")
-        .groupBy("value")
-        .applyInPandasWithState(
-            dedup_within(DAY_US), DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
+    kept = first_copies(line_stream(spark, landing, files_per_batch))
     sink = f"{root}/kept"
     _run(kept.writeStream.format("parquet").outputMode("append").option("path", sink), f"{root}/checkpoint")
     return read_or_empty(spark, sink, DEDUP_OUT)
@@ -302,7 +308,7 @@ def watermarked_writer(store: CountsStore, schema, marks_path: str, lateness_hou
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        if tag in store.committed_tags():
+        if store.is_committed(tag):
             return
         spark = batch.sparkSession
         valid = ingest.valid_records(batch.select("line_id", "received_at", "value"), schema)
@@ -336,7 +342,7 @@ def watermarked_writer(store: CountsStore, schema, marks_path: str, lateness_hou
                 "append"
             ).parquet(marks_path)
 
-        store.merge(batch_id, [tag], counted, extra=save_marks)
+        store.merge(tag, counted, extra=save_marks)
         rows.unpersist()
 
     return write

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicklane.operators import reports
 from clicklane.plans import incremental
+from clicklane.sources.arrivals import store_by_arrival
 from clicklane.sources.tables import fresh_dir
 from tests.rows import TYPED_SCHEMA, event, lines_df
 
@@ -38,24 +39,25 @@ def _rows(df):
 def test_incremental_counts_equal_full_recount(spark):
     lines = _files(spark)
     want = _rows(reports.activity_counts(reports.user_activity(lines, TYPED_SCHEMA)))
-    for per_batch in ["received_at", "file"]:
+    for file_by_file in [False, True]:
         store = incremental.CountsStore(spark, fresh_dir(spark, "inc_test"))
-        incremental.ingest_files(spark, lines, TYPED_SCHEMA, store, per_batch=per_batch)
+        incremental.ingest_files(store_by_arrival(lines), TYPED_SCHEMA, store, file_by_file)
         assert _rows(store.counts()) == want
 
 
 def test_stopped_batch_is_invisible_and_rerun_once(spark):
     lines = _files(spark)
     want = _rows(reports.activity_counts(reports.user_activity(lines, TYPED_SCHEMA)))
+    arrivals = store_by_arrival(lines)
     store = incremental.CountsStore(spark, fresh_dir(spark, "resume_test"))
     try:
-        incremental.ingest_files(spark, lines, TYPED_SCHEMA, store, stop_in_batch=1)
+        incremental.ingest_files(arrivals, TYPED_SCHEMA, store, stop_in_batch=1)
     except incremental.StopRequested:
         pass
-    assert store.committed_tags() == {"f1"}
+    assert {r.tag for r in store.commits().collect()} == {"f1"}
     partial = _rows(reports.activity_counts(reports.user_activity(lines.where(F.col("file_name") == "f1"), TYPED_SCHEMA)))
     assert _rows(store.counts()) == partial
-    incremental.ingest_files(spark, lines, TYPED_SCHEMA, store)
+    incremental.ingest_files(arrivals, TYPED_SCHEMA, store)
     assert _rows(store.counts()) == want
 
 
@@ -71,3 +73,12 @@ def test_upsert_keeps_latest_line_per_event(spark):
     )
     got = {r.event_id: (r.line_id, r.activity) for r in incremental.upsert_latest(old, new).collect()}
     assert got == {"e1": (9, "z"), "e2": (2, "y")}
+
+
+def test_activity_store_merges_versions(spark):
+    # Made-up versions of two events; the store merges its folders after every second batch.
+    store = incremental.ActivityStore(spark, fresh_dir(spark, "upsert_test"), merge_after=2)
+    for i, (event_id, day) in enumerate([("e1", 1), ("e2", 2), ("e1", 4), ("e1", 3), ("e2", 5)]):
+        row = (event_id, i, T0 + dt.timedelta(days=day), 1, 7, "t", "a", "b", None, "x")
+        store.upsert(spark.createDataFrame([row], incremental.STORED_ACTIVITY))
+    assert sorted((r.event_id, r.line_id) for r in store.rows().collect()) == [("e1", 2), ("e2", 4)]

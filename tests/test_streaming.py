@@ -41,7 +41,7 @@ def _arrivals(spark):
 
 def _landing(spark, lines):
     root = fresh_dir(spark, "stream_test")
-    streams.stage_arrivals(spark, lines, f"{root}/landing")
+    streams.stage_arrivals(lines, f"{root}/landing")
     return root, f"{root}/landing"
 
 
@@ -59,30 +59,32 @@ def test_stream_counts_survive_crashes(spark):
         try:
             streams._run(streams.line_stream(spark, landing, 1).writeStream.foreachBatch(fn), f"{root}/cp")
         except Exception as e:
-            assert "stopped" in str(e)
+            assert "StopRequested" in str(e)
     assert _rows(store.counts()) == want
 
 
 def test_stream_dedup_remembers_one_day(spark):
     lines = _arrivals(spark)
     root, landing = _landing(spark, lines)
-    kept = (
-        streams.line_stream(spark, landing, 1)
-        .where(F.trim("value") != "")
-        .withColumn("received_us", F.unix_micros("received_at"))
-        .withWatermark("received_at", "1 second")
-        .groupBy("value")
-        .applyInPandasWithState(
-            streams.dedup_within(streams.DAY_US), streams.DEDUP_OUT, streams.DEDUP_STATE, "append",
-            streams.GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+    kept = streams.first_copies(streams.line_stream(spark, landing, 1))
     streams._run(kept.writeStream.format("parquet").option("path", f"{root}/kept"), f"{root}/cp")
     got = sorted(r.line_id for r in spark.read.parquet(f"{root}/kept").collect())
     # Line 3 repeats line 1 within 20 hours; line 7 comes 28 hours after line 3.
     assert got == [1, 2, 4, 5, 6, 7, 8, 9]
 
 
+def test_stream_dedup_keeps_lines_that_land_late(spark):
+    # Made-up texts that land one by one, the last with the earliest arrival time.
+    hours = [5, 6, 7, 0]
+    lines = lines_df(spark, [event(eid=str(h)) for h in hours], received=[T0 + dt.timedelta(hours=h) for h in hours])
+    root = fresh_dir(spark, "stream_test")
+    for line_id in [1, 2, 3, 4]:
+        lines.where(F.col("line_id") == line_id).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    kept = streams.first_copies(streams.line_stream(spark, f"{root}/landing", 1))
+    streams._run(kept.writeStream.format("parquet").option("path", f"{root}/kept"), f"{root}/cp")
+    assert sorted(r.line_id for r in spark.read.parquet(f"{root}/kept").collect()) == [1, 2, 3, 4]
+
+
 def test_watermark_drops_only_lines_behind_it(spark):
     lines = _arrivals(spark).repartition(3)
     # Before the second arrival the watermark is 01/03 22:00 - 6h = 16:00, so its
