@@ -24,6 +24,8 @@ never depends on which columns a later step selects.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,6 +78,24 @@ def _with_corrupt(struct: T.StructType) -> T.StructType:
     return T.StructType(list(struct.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
 
+def _members(t: T.DataType) -> list[tuple[str, T.DataType]]:
+    """Name and type of every member at any depth."""
+    if isinstance(t, T.ArrayType):
+        return _members(t.elementType)
+    return [m for f in t.fields for m in [(f.name, f.dataType), *_members(f.dataType)]] if isinstance(t, T.StructType) else []
+
+
+def _quote_text_numbers(value: Column, struct: T.StructType) -> Column:
+    """The JSON text with numbers of string properties in quotes, so that the parser keeps ``1.50`` as written."""
+    members = _members(struct)
+    texts = {n for n, t in members if isinstance(t, T.StringType)} - {n for n, t in members if not isinstance(t, T.StringType)}
+    if not texts:
+        return value
+    names = "|".join(re.escape(n) for n in sorted(texts))
+    number = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    return F.regexp_replace(value, rf'(?<!\\)"({names})"(\s*:\s*)({number})(?=\s*[,}}])', '"$1"$2"$3"')
+
+
 def _parse(value: Column, struct: T.StructType) -> Column:
     return F.from_json(value, _with_corrupt(struct), PARSE_OPTIONS)
 
@@ -180,7 +200,7 @@ def classify(
     base = lines if keep_blank else non_blank(lines, value)
     # One evaluation of the parse per line: a generator is never inlined into
     # the filters and projections that read its output.
-    parsed = base.select("*", F.explode(F.array(_parse(v, struct))).alias("_parsed"))
+    parsed = base.select("*", F.explode(F.array(_parse(_quote_text_numbers(v, struct), struct))).alias("_parsed"))
     status = _status(v, F.col("_parsed"))
     if keep_blank:
         status = F.when(is_blank(v), F.lit("blank")).otherwise(status)

@@ -48,6 +48,14 @@ def test_text_schema_accepts_any_member_number(spark):
     assert ids == [7, None, None, None]
 
 
+def test_numbers_in_text_properties_keep_their_wording(spark):
+    numbers = ["1.50", "1e3", "12345678901234567890.5", "-0", "17", " 2.0 "]
+    quoted = r'{"event_id":"x\"event_id\":1.50,","action":{"a":1}}'
+    df = lines_df(spark, [f'{{"event_id":{n},"user":{{"id":7}}}}' for n in numbers] + [quoted])
+    got = [tuple(r) for r in ingest.scan_with_json_schema(df, TYPED_SCHEMA).orderBy("line_id").select("status", "event_id").collect()]
+    assert got == [("valid", n.strip()) for n in numbers] + [("valid", 'x"event_id":1.50,')]
+
+
 def test_mistyped_line_never_leaks_under_narrow_projection(spark):
     # Mistyped in user.id only; selecting other columns must not let it pass.
     df = lines_df(spark, [event(), event(uid='"7"')])
