@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Parts of a text that no piece crosses: words with the spaces before them, and line breaks.
 CELL = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-GROUP = 1 << 19  # characters whose lattices are held at once
+GROUP = 1 << 22  # characters of texts segmented together, so that each distinct cell needs one lattice
+DISTINCT = 1 << 19  # characters of distinct cells whose lattices are held at once
 SEGMENTATION = "doc_id long, sample int, pieces array<int>, log_prob double, inclusion double"
 
 
@@ -100,33 +101,38 @@ class Lattice:
                     weight[i, 0] = pieces.log_prob[0] * len(chr(int(text[i])).encode())
             at = at[begun]
         best = np.zeros(total + width)
+        self.prob = np.zeros((total, width), np.float32)
+        self.share = np.full((total, width), np.inf, np.float32)
         order = np.argsort(left, kind="stable")
         steps = np.arange(1, width + 1)
         for places in np.split(order, np.flatnonzero(np.diff(left[order])) + 1)[1:]:
-            ways = weight[places] + best[places[:, None] + steps]
+            w = min(width, int(left[places[0]]))  # no piece is longer than the rest of its cell
+            ways = weight[places, :w] + best[places[:, None] + steps[:w]]
             top = ways.max(1)
             ways = np.exp((ways - top[:, None]).astype(np.float32))
-            total = ways.sum(1)
-            best[places] = top + np.log(total)
-            weight[places] = ways / total[:, None]
-        weight[self.stop] = 0
-        self.share = np.cumsum(weight, axis=1)
-        self.prob = weight
+            sums = ways.sum(1)
+            best[places] = top + np.log(sums)
+            ways /= sums[:, None]
+            self.prob[places, :w] = ways
+            share = np.cumsum(ways, axis=1)
+            share[share >= share[:, -1:]] = np.inf  # the last piece possible also takes what rounding leaves
+            self.share[places, :w] = share
 
     def walk(self, at: np.ndarray, stop: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """A random path from each ``at`` to its ``stop``: rows (number of the cell, character, piece length less one)."""
-        steps, alive, at = [np.empty((3, 0), np.int64)], np.flatnonzero(at < stop), at.copy()
-        while len(alive):
-            here = at[alive]
-            share = self.share[here]
-            last = share[:, -1]
-            drawn = np.minimum(rng.random(len(alive), np.float32) * last, np.nextafter(last, np.float32(0)))
-            n = (share > drawn[:, None]).argmax(1)
-            steps.append(np.stack((alive, here, n)))
-            at[alive] += n + 1
-            alive = alive[at[alive] < stop[alive]]
-        path = np.concatenate(steps, axis=1)
-        return path[:, np.argsort(path[0], kind="stable")]
+        who = np.flatnonzero(at < stop)
+        at, stop, steps = at[who], stop[who], []
+        while len(who):
+            drawn = rng.random(len(who), np.float32)
+            n = (self.share.take(at, 0) > drawn[:, None]).argmax(1)
+            steps.append((who, at, n))
+            at = at + n + 1
+            alive = at < stop
+            who, at, stop = who[alive], at[alive], stop[alive]
+        if not steps:
+            return np.empty((3, 0), np.int64)
+        path = np.stack([np.concatenate(column) for column in zip(*steps)])
+        return path.take(path[0].argsort(kind="stable"), 1)
 
 
 def sample_segmentations(
@@ -169,28 +175,37 @@ def sample_segmentations(
         yield path, log_prob, float(-np.expm1(-np.exp(min(700.0, log_prob - bar))))
 
 
+class Numbers(dict):
+    """Numbers texts from 0 in the order in which they are first looked up."""
+
+    characters = 0
+
+    def __missing__(self, text: str) -> int:
+        self.characters += len(text)
+        self[text] = number = len(self)
+        return number
+
+
 def _segmentations(path: str, count: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(path)
         for batch in batches:
-            group, held = [], 0
+            group, number, held = [], Numbers(), 0
             for i, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
                 text = text.as_py() or ""
-                group.append((doc_id, CELL.findall(SPACE + text.replace(" ", SPACE)) if text else []))
+                cells = CELL.findall(SPACE + text.replace(" ", SPACE)) if text else []
+                group.append((doc_id, np.fromiter(map(number.__getitem__, cells), np.int64, len(cells))))
                 held += len(text)
-                if held >= GROUP or i == batch.num_rows - 1:
-                    yield _sampled(group, pieces, count, seed)
-                    group, held = [], 0
+                if held >= GROUP or number.characters >= DISTINCT or i == batch.num_rows - 1:
+                    yield _sampled(group, Lattice(list(number), pieces) if number else None, pieces, count, seed)
+                    group, number, held = [], Numbers(), 0
 
     return run
 
 
-def _sampled(group: list[tuple[int | None, list[str]]], pieces: Pieces, count: int, seed: int) -> pa.RecordBatch:
-    number: dict[str, int] = {}
-    numbered = [np.array([number.setdefault(c, len(number)) for c in cells], np.int64) for _, cells in group]
-    lattice = Lattice(list(number), pieces) if number else None
+def _sampled(group: list[tuple[int | None, np.ndarray]], lattice: Lattice | None, pieces: Pieces, count: int, seed: int) -> pa.RecordBatch:
     rows, ids, sizes = [], [np.empty(0, np.int32)], [0]
-    for (doc_id, _), cells in zip(group, numbered):
+    for doc_id, cells in group:
         rng = np.random.default_rng([seed, (doc_id or 0) & (1 << 63) - 1])
         samples = sample_segmentations(lattice, cells, count, rng) if len(cells) else [(np.empty((3, 0), np.int64), 0.0, 1.0)]
         for i, (path, log_prob, inclusion) in enumerate(samples):
