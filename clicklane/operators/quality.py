@@ -224,19 +224,16 @@ _PATHS_SCHEMA = T.StructType(
         T.StructField("line_id", T.LongType()),
         T.StructField("path", T.StringType()),
         T.StructField("kind", T.StringType()),
-        T.StructField("declared", T.BooleanType()),
     ]
 )
 
 
-def _path_walker(declared: dict | None):
-    """A per-batch function listing (line_id, path, kind, declared) of JSON-object lines.
+def _path_walker():
+    """A per-batch function listing (line_id, path, kind) of JSON-object lines.
 
     Kinds: integer (within 64 bits), bignum, fraction, boolean, object, array,
-    string, null. ``declared`` is the tree of declared object properties; when
-    given, the walk descends only into declared objects. Everything the
-    function needs is defined inside it, so executors need only the standard
-    library and pandas.
+    string, null. Everything the function needs is defined inside it, so
+    executors need only the standard library and pandas.
     """
 
     def walk(batches):
@@ -267,41 +264,26 @@ def _path_walker(declared: dict | None):
                 return
             if not isinstance(obj, dict):
                 return
-            stack = [((), obj, declared)]
+            stack = [((), obj)]
             while stack:
-                prefix, node, decl = stack.pop()
+                prefix, node = stack.pop()
                 for key, val in node.items():
                     path = prefix + (key,)
-                    known = decl is None or key in decl
-                    yield ".".join(path), kind(val), known
+                    yield ".".join(path), kind(val)
                     if isinstance(val, dict):
-                        if decl is None:
-                            stack.append((path, val, None))
-                        elif key in decl and decl[key] is not None:
-                            stack.append((path, val, decl[key]))
+                        stack.append((path, val))
 
         for pdf in batches:
             rows = [
-                (lid, path, k, known)
+                (lid, path, k)
                 for lid, text in zip(pdf["line_id"], pdf["value"])
-                for path, k, known in paths(text)
+                for path, k in paths(text)
             ]
-            yield pd.DataFrame(rows, columns=["line_id", "path", "kind", "declared"])
+            yield pd.DataFrame(rows, columns=["line_id", "path", "kind"])
 
     return walk
 
 
-def _paths_of(objects: DataFrame, declared: dict | None) -> DataFrame:
-    return objects.select("line_id", "value").mapInPandas(_path_walker(declared), _PATHS_SCHEMA)
-
-
-def _declared_tree(es: EventSchema) -> dict:
-    def tree(fields):
-        return {f.name: (tree(f.children) if f.json_type == "object" else None) for f in fields}
-
-    return tree(es.fields)
-
-
 def infer_event_schema(classified: DataFrame) -> DataFrame:
     """Every key path found in the JSON-object lines, with the table type of its values.
 
@@ -310,7 +292,8 @@ def infer_event_schema(classified: DataFrame) -> DataFrame:
     double, booleans boolean, objects struct, arrays array; anything else,
     any string or only nulls give string.
     """
-    paths = _paths_of(classified.where(F.col("status") != "corrupt"), None)
+    objects = classified.where(F.col("status") != "corrupt").select("line_id", "value")
+    paths = objects.mapInPandas(_path_walker(), _PATHS_SCHEMA)
     kinds = F.collect_set(F.when(F.col("kind") != "null", F.col("kind")))
     agg = paths.groupBy("path").agg(F.count(F.lit(1)).alias("lines"), kinds.alias("kinds"))
     k = F.col("kinds")
@@ -335,13 +318,21 @@ def schema_drift_keys(classified: DataFrame, schema) -> DataFrame:
     Reported at top level and inside declared objects; keys inside undeclared
     keys are not reported separately. Key names compare exactly.
     """
-    es = as_schema(schema)
-    paths = _paths_of(classified.where(F.col("status") != "corrupt"), _declared_tree(es))
-    return (
-        paths.where(~F.col("declared"))
-        .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
+
+    def undeclared(fields, text: Column, found: Column, prefix: str) -> list[Column]:
+        """Per declared object, the paths of its keys that are not among ``fields``; ``found`` holds the parsed object."""
+        names = F.array(*[F.lit(f.name) for f in fields]) if fields else F.array().cast("array<string>")
+        extra = F.array_except(F.json_object_keys(text), names)
+        out = [F.when(found.isNotNull(), F.transform(extra, lambda k: F.concat(F.lit(prefix), k)))]
+        for f in fields:
+            if f.json_type == "object":
+                inner = F.get_json_object(text, f"$['{f.name}']")
+                out += undeclared(f.children, inner, found.getField(f.name), f"{prefix}{f.name}.")
+        return [F.coalesce(c, F.array().cast("array<string>")) for c in out]
+
+    objects = classified.where(F.col("status") != "corrupt")
+    paths = undeclared(as_schema(schema).fields, F.col("value"), F.col("readable"), "")
+    return objects.select(F.explode(F.concat(*paths)).alias("path")).groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
 
 
 # Reference SQL (DuckDB). Statuses and values use the typed-member schema
