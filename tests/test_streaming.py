@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from clicklane.operators import reports
-from clicklane.plans.incremental import CountsStore, day_rows
+from clicklane.plans.incremental import CountsStore
 from clicklane.sources.tables import fresh_dir
 from clicklane.streaming import streams
 from tests.rows import TYPED_SCHEMA, event, lines_df
