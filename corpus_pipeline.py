@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +18,53 @@ from clicklane.llm.shared import stored
 from clicklane.sources.tables import read_table
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` for every text; the given one moves to ``own_id``.
+
+    Of different texts under one id, one keeps it. The others, and texts without
+    id, are named by their hash, above 2^62 and so after any usual id. Equal
+    texts under one id, or without any, share their name.
+    """
+    text = F.xxhash64("text")
+    several = docs.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("shared_id")).agg(F.min(text).alias("first"), F.max(text).alias("last"))
+    several = stored(several.where(F.col("first") != F.col("last")), "ids-of-several-texts")
+    owner = F.col("doc_id").isNotNull() & (F.col("first").isNull() | (F.col("first") == text))
+    name = F.when(owner, F.col("doc_id")).otherwise(text.bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62))
+    named = docs.join(several, F.col("doc_id") == F.col("shared_id"), "left")
+    return named.select(*(name.alias(c) if c == "doc_id" else F.col(f"`{c}`") for c in docs.columns), F.col("doc_id").alias("own_id"))
+
+
+def by_text(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """``stage`` for rows whose ``doc_id`` may be missing or shared: it sees the names of ``told_apart``."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        done = stage(spark, told_apart(docs), tables_dir)
+        return done.select(*(F.col("own_id").alias(c) if c == "doc_id" else F.col(f"`{c}`") for c in docs.columns))
+
+    return run_stage
+
+
+@by_text
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass the quality rules of their language and source."""
     kept = judge_quality(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 
+@by_text
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of every group of near duplicates the document with the smallest id."""
+    """Of every group of near duplicates the document with the smallest id, once if its row is repeated."""
     groups = near_duplicate_groups(docs, shingle_words=4, radius=4)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    first = stored(first, "first-of-each-group")
+    # Only repeated rows, mostly few, are compared with each other.
+    repeated = stored(first.where(F.col("n") > 1), "repeated-rows")
+    once = docs.join(first.where(F.col("n") == 1), "doc_id", "left_semi")
+    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
 
 
+@by_text
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents without passages that occur elsewhere; those of which nothing is left go."""
     cleaned = remove_repeated_passages(docs, window=35)
@@ -39,6 +75,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
     return left.select(*(columns[c].alias(c) for c in docs.columns))
 
 
+@by_text
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents with secrets masked."""
     clean = masked(docs)
