@@ -4,10 +4,10 @@ Known formats are found by pattern. Keys of unknown format give themselves
 away because their characters are random: a battery of tests (even use of the
 encoding's alphabet, number of runs, correlation of neighbours) gives each long
 string a p-value under the hypothesis that it is random, and strings that
-survive count as secrets. Short strings carry little evidence, so the p-value
-that a string must reach is set per encoding and length, where the share of
-ordinary strings among the accepted ones is estimated from all strings of the
-corpus.
+survive count as secrets. The p-value that a string must reach is set per
+encoding and length, where the share of ordinary strings among the accepted ones
+is estimated from all strings of the corpus. It stays low enough that few random
+strings are missed, whatever else the corpus holds.
 """
 
 from __future__ import annotations
@@ -42,6 +42,12 @@ ALPHABETS = {
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
 
+#: P-values that a string may have to exceed. Random strings have evenly spread
+#: ones, so the highest is also the largest share of them that is missed.
+CUTOFFS = [0.001, 0.01, 0.05]
+#: Strings of similar length needed to judge how many of them are ordinary.
+LEAST_STRINGS = 20
+
 SPANS = "array<struct<start:int,rank:int,stop:int,match:string>>"
 
 
@@ -145,13 +151,14 @@ def _tested(spans: Column) -> Column:
         return F.struct(
             s["start"].alias("start"),
             s["stop"].alias("stop"),
-            F.concat_ws(" ", F.when(s["encoding"].isNotNull(), s["encoding"]), band).alias("grp"),
+            F.concat_ws(" ", s["encoding"], band).alias("grp"),
             (F.exp(-half) * (1 + half + half * half / 2)).alias("p"),
         )
 
-    for step in (encoded, sized, values, counted, scored, combined, judged):
+    spans = F.filter(F.transform(spans, encoded), lambda s: s["encoding"].isNotNull())
+    for step in (sized, values, counted, scored, combined, judged):
         spans = F.transform(spans, step)
-    return F.filter(spans, lambda s: s["p"].isNotNull())
+    return spans
 
 
 def _least_p(found: DataFrame, false_share: float) -> dict[str, float]:
@@ -159,18 +166,23 @@ def _least_p(found: DataFrame, false_share: float) -> dict[str, float]:
 
     Random strings have evenly spread p-values, ordinary ones crowd near zero.
     Twice the strings above one half thus estimates the random ones, and
-    whatever exceeds them above a cutoff is ordinary. The result has a row per
-    encoding and band, a few hundred at most for strings of any length.
+    whatever exceeds them above a cutoff is ordinary. Each band is judged together
+    with the next shorter and longer one; where even these hold few strings, the
+    lowest cutoff applies. The result has a row per encoding and band, a few
+    hundred at most for strings of any length.
     """
-    cuts = [0.001, 0.01, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5]
     tested = found.select(F.explode("tested").alias("t")).select("t.*")
-    above = tested.groupBy("grp").agg(*(F.count_if(F.col("p") > c).alias(str(c)) for c in cuts))
-    limits = {}
+    above = tested.groupBy("grp").agg(*(F.count_if(F.col("p") > c).alias(str(c)) for c in (*CUTOFFS, 0.5)))
+    counts = {}
     for row in above.collect():
-        random = 2 * row["0.5"]
-        limits[row["grp"]] = next(
-            (c for c in cuts if row[str(c)] and row[str(c)] - (1 - c) * random <= false_share * row[str(c)]), cuts[-1]
-        )
+        encoding, band = row["grp"].rsplit(" ", 1)
+        counts[encoding, int(band)] = row[1:]
+    limits = {}
+    for encoding, band in counts:
+        near = [counts[encoding, b] for b in (band - 1, band, band + 1) if (encoding, b) in counts]
+        *over, half = map(sum, zip(*near))
+        fits = (c for c, n in zip(CUTOFFS, over) if n - (1 - c) * 2 * half <= false_share * n)
+        limits[f"{encoding} {band}"] = CUTOFFS[0] if over[0] < LEAST_STRINGS else next(fits, CUTOFFS[-1])
     return limits
 
 
@@ -180,8 +192,9 @@ def find_secrets(docs: DataFrame, false_share: float = 0.1) -> DataFrame:
     ``spans`` lists (kind, start, stop), in code points with ``stop`` exclusive,
     by start and then kind: ``assign`` (a named credential with its value),
     ``access``, ``hex``, and ``random`` for strings that overlap none of these
-    and pass the randomness tests, with at most about ``false_share`` ordinary
-    strings among them. A missing text counts as empty and has no spans;
+    and pass the randomness tests. About ``false_share`` of these may be ordinary
+    strings, and more where fewer would cost over a twentieth of the random ones.
+    A missing text counts as empty and has no spans;
     repeated rows are scanned one by one.
     """
     text = F.coalesce("text", F.lit(""))
