@@ -28,8 +28,10 @@ FORMATS = {
 LEAST_VALUE = 6
 RANDOM = "random"
 KINDS = [*FORMATS, RANDOM]
-#: Runs of at least this many characters of the widest alphabet are tested for randomness.
+#: Runs in which strings are tested for randomness.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+#: What is tested in a run: no encoding has all four signs, and a sign may also stand between a key and its neighbours.
+PARTS = [r"[A-Za-z0-9+/]{20,}={0,2}", r"[A-Za-z0-9_-]{20,}={0,2}", r"[A-Za-z0-9]{20,}={0,2}"]
 
 #: Encodings that a string with letters and digits may have, narrowest first.
 ALPHABETS = {
@@ -81,6 +83,25 @@ def _known(text: Column) -> Column:
     return F.concat(assigned, *(_matches(text, kind, FORMATS[kind]) for kind in ("access", "hex")))
 
 
+def _parts(candidates: Column, known: Column) -> Column:
+    """The strings to test in each candidate, after ``known`` spans are cut out of it. Parts may overlap each other."""
+
+    def apart(c: Column) -> Column:
+        def blank(run: Column, s: Column) -> Column:
+            start = F.greatest(s["start"] - c["start"], F.lit(0))
+            stop = F.least(s["stop"], c["stop"]) - c["start"]
+            return F.concat(F.substring(run, F.lit(1), start), F.repeat(F.lit(" "), stop - start), F.substring(run, stop + 1, F.length(run)))
+
+        within = F.filter(known, lambda s: (s["start"] < c["stop"]) & (c["start"] < s["stop"]))
+        return F.struct(c["start"].alias("start"), F.aggregate(within, c["match"], blank).alias("run"))
+
+    def parts(c: Column) -> Column:
+        found = F.array_distinct(F.concat(*(_matches(c["run"], RANDOM, p) for p in PARTS)))
+        return F.transform(found, lambda s: s.withField("start", s["start"] + c["start"]).withField("stop", s["stop"] + c["start"]))
+
+    return F.flatten(F.transform(F.transform(candidates, apart), parts))
+
+
 def _upper_tail(z: Column) -> Column:
     """Probability that a standard normal value exceeds ``z`` (logistic approximation, error below 0.0002)."""
     z = F.greatest(F.lit(-8.0), F.least(F.lit(8.0), z))
@@ -191,8 +212,8 @@ def find_secrets(docs: DataFrame, false_share: float = 0.1) -> DataFrame:
 
     ``spans`` lists (kind, start, stop), in code points with ``stop`` exclusive,
     by start and then kind: ``assign`` (a named credential with its value),
-    ``access``, ``hex``, and ``random`` for strings that overlap none of these
-    and pass the randomness tests. About ``false_share`` of these may be ordinary
+    ``access``, ``hex``, and ``random`` for strings outside of these that pass
+    the randomness tests, as a whole or in parts (see ``PARTS``). About ``false_share`` of these may be ordinary
     strings, and more where fewer would cost over a twentieth of the random ones.
     A missing text counts as empty and has no spans;
     repeated rows are scanned one by one.
@@ -200,19 +221,20 @@ def find_secrets(docs: DataFrame, false_share: float = 0.1) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", _known(text).alias("known"), _matches(text, RANDOM, CANDIDATE).alias("candidates"))
     found = stored(found, "secret-candidates")
-    apart = lambda c: ~F.exists("known", lambda s: (s["start"] < c["stop"]) & (c["start"] < s["stop"]))
     found = found.select(
         "doc_id",
         F.transform("known", lambda s: s.dropFields("match")).alias("known"),
-        _tested(F.filter("candidates", apart)).alias("tested"),
+        _tested(_parts(F.col("candidates"), F.col("known"))).alias("tested"),
     )
     limits = _least_p(found, false_share)
     least = F.create_map(*(F.lit(x) for pair in (limits or {"": 1.0}).items() for x in pair))
-    accepted = F.filter("tested", lambda t: t["p"] > least[t["grp"]])
+    found = found.select("doc_id", "known", F.filter("tested", lambda t: t["p"] > least[t["grp"]]).alias("accepted"))
+    around = lambda t: lambda o: (o["start"] <= t["start"]) & (t["stop"] <= o["stop"]) & (o["stop"] - o["start"] > t["stop"] - t["start"])
+    longest = F.filter("accepted", lambda t: ~F.exists("accepted", around(t)))
     spans = F.concat(
         "known",
         F.transform(
-            accepted,
+            longest,
             lambda t: F.struct(t["start"].alias("start"), F.lit(KINDS.index(RANDOM)).alias("rank"), t["stop"].alias("stop")),
         ),
     )
