@@ -1,10 +1,11 @@
 """Finds license notices in texts.
 
-Each text is cut into overlapping windows, and MinHash values of a window's word
-shingles retrieve the notices that may lie in it: one equal value out of
-``BANDS`` suffices. A notice of which four fifths lie in a window is retrieved
-with a chance above 99.9 %. What counts in the end is the exact share of its
-shingles that the window holds.
+Short notices are looked up by their word shingles. For longer ones each text is
+cut into overlapping windows of two to four times their length, and MinHash
+values of a window's shingles retrieve the notices that may lie in it: one equal
+value out of ``BANDS`` suffices. A notice of which four fifths lie in a window is
+retrieved with a chance above 99.9 %. What counts in the end is the exact share
+of its shingles that the window holds.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 SHINGLE = 5  # words
 BANDS = 48
+SHORT = 16  # shingles up to which a notice is looked up directly
 TOKEN = re.compile(rb"[a-z0-9]+")
 
 #: Wording of common license notices, by SPDX identifier.
@@ -66,31 +68,55 @@ def shingle_hashes(text: str | None) -> np.ndarray:
 
 
 class Templates:
-    """Notices with their shingles and MinHash values."""
+    """Notices with their shingles and, for long ones, MinHash values."""
 
     def __init__(self, notices: dict[str, str]):
         self.names = list(notices)
         self.shingles = [np.unique(shingle_hashes(t)) for t in notices.values()]
-        self.values = np.array([(s[:, None] * _FACTOR).min(0) for s in self.shingles])
-        #: Windows advance by the shingles of the longest notice and cover twice as many.
-        self.stride = max(map(len, self.shingles))
+        self.short = [t for t, s in enumerate(self.shingles) if 0 < len(s) <= SHORT]
+        self.short_shingles = np.unique(np.concatenate([np.empty(0, np.uint64), *(self.shingles[t] for t in self.short)]))
+        #: Power of two -> long notices with at most as many shingles, but more than half, and their MinHash values.
+        self.long: dict[int, list[tuple[int, np.ndarray]]] = {}
+        for t, s in enumerate(self.shingles):
+            if len(s) > SHORT:
+                self.long.setdefault(1 << (len(s) - 1).bit_length(), []).append((t, (s[:, None] * _FACTOR).min(0)))
+
+    def _short_places(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(notice, start, stop) of the window that holds most of each short notice."""
+        if not len(self.short_shingles):
+            return
+        near = np.minimum(np.searchsorted(self.short_shingles, hashes), len(self.short_shingles) - 1)
+        at = np.flatnonzero(self.short_shingles[near] == hashes)
+        found = hashes[at]
+        for t in self.short if len(at) else ():
+            places = [at[found == s] for s in self.shingles[t]]
+            starts, width = np.concatenate(places), 2 * len(places)
+            if len(starts):
+                held = sum((np.searchsorted(p, starts + width) > np.searchsorted(p, starts)).astype(np.int64) for p in places)
+                start = int(starts[held.argmax()])
+                yield t, start, start + width
+
+    def _long_places(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(notice, start, stop) of each window that may hold a long notice."""
+        stride, portion = 2 * SHORT, 4096 * 2 * SHORT  # bounds the memory that long texts take
+        parts = [hashes[i : i + portion] for i in range(0, len(hashes), portion)] if self.long else []
+        blocks = [np.minimum.reduceat(p[:, None] * _FACTOR, np.arange(0, len(p), stride), axis=0) for p in parts]
+        block = np.concatenate(blocks) if blocks else np.empty((0, BANDS), np.uint64)
+        while len(block) and stride <= max(self.long):
+            windows = np.minimum(block, np.concatenate((block[1:], block[-1:])))
+            for t, values in self.long.get(stride, ()):
+                for w in np.flatnonzero((windows == values).any(1)).tolist():
+                    yield t, w * stride, (w + 2) * stride
+            block, stride = np.minimum.reduceat(block, np.arange(0, len(block), 2), axis=0), 2 * stride
 
     def find(self, text: str | None, least: float) -> list[tuple[str, float]]:
         hashes = shingle_hashes(text)
-        if not len(hashes):
-            return []
-        starts = np.arange(0, len(hashes), self.stride)
         best: dict[int, float] = {}
-        for first in range(0, len(starts), 4096):  # bounds the memory that long texts take
-            lo, hi = starts[first], min(len(hashes), (first + 4097) * self.stride)
-            block = np.minimum.reduceat(hashes[lo:hi, None] * _FACTOR, np.arange(0, hi - lo, self.stride), axis=0)
-            windows = np.minimum(block, np.concatenate((block[1:], block[-1:])))
-            for t, values in enumerate(self.values):
-                for w in np.flatnonzero((windows == values).any(1)):
-                    at = lo + w * self.stride
-                    share = np.isin(self.shingles[t], hashes[at : at + 2 * self.stride]).mean()
-                    if share >= least:
-                        best[t] = max(best.get(t, 0.0), float(share))
+        for places in (self._short_places(hashes), self._long_places(hashes)):
+            for t, start, stop in places:
+                share = float(np.isin(self.shingles[t], hashes[start:stop]).mean())
+                if share >= least:
+                    best[t] = max(best.get(t, 0.0), share)
         return [(self.names[t], share) for t, share in sorted(best.items())]
 
 
