@@ -112,9 +112,11 @@ def _limits(sketches: DataFrame, reach: float) -> list[Column]:
 def thresholds(measured: DataFrame, reach: float, min_documents: int) -> DataFrame:
     """(lang, source, most_<measure>...) for every language and source of ``measured``.
 
-    A group with fewer than ``min_documents`` usable documents takes the limits
-    of its language, and a small language those of the whole corpus; both come
-    from merging the groups' sketches, without reading documents again.
+    The limits of a group with fewer than ``min_documents`` usable documents are
+    blended with those of its language, and a small language's with those of the
+    whole corpus. The own share grows evenly with the number of documents, so one
+    more never turns many verdicts. The wider limits come from merging the groups'
+    sketches, without reading documents again.
     """
     groups = stored(_sketches(measured), "quality-sketches")
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)]
@@ -133,11 +135,11 @@ def thresholds(measured: DataFrame, reach: float, min_documents: int) -> DataFra
     best = own.join(by_lang, F.col("lang").eqNullSafe(F.col("k")), "left").join(overall, F.lit(True), "left")
 
     def pick(m: str) -> Column:
-        return (
-            F.when(F.col("own.n") >= min_documents, F.col(f"own.most_{m}"))
-            .when(F.col("of_lang.n") >= min_documents, F.col(f"of_lang.most_{m}"))
-            .otherwise(F.col(f"overall.most_{m}"))
-        )
+        limit = F.col(f"overall.most_{m}")
+        for level in ("of_lang", "own"):
+            weight = F.least(F.lit(1.0), F.col(f"{level}.n") / max(1, min_documents))
+            limit = F.coalesce(weight * F.col(f"{level}.most_{m}") + (1 - weight) * limit, limit)
+        return limit
 
     return best.select("lang", "source", *(pick(m).alias(f"most_{m}") for m in MEASURES))
 
