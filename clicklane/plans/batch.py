@@ -383,6 +383,14 @@ def event_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.event_id_conflicts(valid.select(F.col("record.event_id").alias("event_id"), "value"))
 
 
+def unified_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event of either feed once, gaps in its latest line filled from the landed version."""
+    doc = schema_document(spark, tables_dir, DEFAULT_SCHEMA)
+    valid = ingest.valid_records(event_lines(spark, tables_dir).select("line_id", "line_no", "received_at", "value"), doc)
+    valid = valid.select("line_id", "line_no", "received_at", *ingest.flat_event(doc))
+    return feeds.unified_events(valid, _landed(spark, tables_dir))
+
+
 # -- bots ---------------------------------------------------------------------
 
 

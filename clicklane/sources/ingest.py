@@ -24,7 +24,7 @@ never depends on which columns a later step selects.
 
 from __future__ import annotations
 
-import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,22 +78,49 @@ def _with_corrupt(struct: T.StructType) -> T.StructType:
     return T.StructType(list(struct.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
 
-def _members(t: T.DataType) -> list[tuple[str, T.DataType]]:
-    """Name and type of every member at any depth."""
+# The parser rewrites numbers that a text property holds, alone or within an object or array: 1.50 becomes 1.5.
+# Texts that may have been rewritten are read again with every number of the line between two marks.
+_FRACTION = r"^-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?$"
+_MARK = "\ue000"
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _all_text(t: T.DataType) -> T.DataType:
+    """``t`` with text in place of every number and boolean."""
+    if isinstance(t, T.StructType):
+        return T.StructType([T.StructField(f.name, _all_text(f.dataType)) for f in t.fields])
+    return T.ArrayType(_all_text(t.elementType)) if isinstance(t, T.ArrayType) else T.StringType()
+
+
+def _rewritten(got: Column, t: T.DataType) -> Column:
+    """Whether any text in ``got`` may be a number, object or array that the parser has rewritten."""
+    if isinstance(t, T.StringType):
+        # Cheap tests come first: this runs for every text of every line.
+        number = (F.ascii(got) <= ord("9")) & got.contains(".") & got.rlike(_FRACTION)
+        starts = reduce(Column.__or__, (got.startswith(x) for x in ("[", "{", "Inf", "-Inf", '"Inf', '"-Inf')))
+        return F.coalesce((got == "0") | starts | number, F.lit(False))
+    if isinstance(t, T.ArrayType):
+        return F.coalesce(F.exists(got, lambda x: _rewritten(x, t.elementType)), F.lit(False))
+    members = t.fields if isinstance(t, T.StructType) else []
+    return reduce(lambda a, f: a | _rewritten(got.getField(f.name), f.dataType), members, F.lit(False))
+
+
+def _as_written(got: Column, marked: Column, t: T.DataType) -> Column:
+    """``got`` with its texts taken from ``marked``, without the marks."""
+    if isinstance(t, T.StringType):
+        return F.regexp_replace(marked, f'"?{_MARK}([^{_MARK}]*){_MARK}"?', "$1")
     if isinstance(t, T.ArrayType):
-        return _members(t.elementType)
-    return [m for f in t.fields for m in [(f.name, f.dataType), *_members(f.dataType)]] if isinstance(t, T.StructType) else []
+        return F.zip_with(got, marked, lambda g, m: _as_written(g, m, t.elementType))
+    if isinstance(t, T.StructType):
+        members = [_as_written(got.getField(f.name), marked.getField(f.name), f.dataType).alias(f.name) for f in t.fields]
+        return F.when(got.isNotNull(), F.struct(*members)) if members else got
+    return got
 
 
-def _quote_text_numbers(value: Column, struct: T.StructType) -> Column:
-    """The JSON text with numbers of string properties in quotes, so that the parser keeps ``1.50`` as written."""
-    members = _members(struct)
-    texts = {n for n, t in members if isinstance(t, T.StringType)} - {n for n, t in members if not isinstance(t, T.StringType)}
-    if not texts:
-        return value
-    names = "|".join(re.escape(n) for n in sorted(texts))
-    number = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-    return F.regexp_replace(value, rf'(?<!\\)"({names})"(\s*:\s*)({number})(?=\s*[,}}])', '"$1"$2"$3"')
+def _worded_as_in(value: Column, got: Column, f: T.StructField) -> Column:
+    """The parsed property ``got`` with numbers in text worded as in the line ``value``. Only lines with such numbers are parsed again."""
+    marked = F.from_json(F.regexp_replace(value, _UP_TO_NUMBER, f'$1"{_MARK}$2{_MARK}"'), _all_text(T.StructType([f])), _SYNTAX_OPTIONS)
+    return F.when(_rewritten(got, f.dataType), _as_written(got, marked.getField(f.name), f.dataType)).otherwise(got)
 
 
 def _parse(value: Column, struct: T.StructType) -> Column:
@@ -200,7 +227,7 @@ def classify(
     base = lines if keep_blank else non_blank(lines, value)
     # One evaluation of the parse per line: a generator is never inlined into
     # the filters and projections that read its output.
-    parsed = base.select("*", F.explode(F.array(_parse(_quote_text_numbers(v, struct), struct))).alias("_parsed"))
+    parsed = base.select("*", F.explode(F.array(_parse(v, struct))).alias("_parsed"))
     status = _status(v, F.col("_parsed"))
     if keep_blank:
         status = F.when(is_blank(v), F.lit("blank")).otherwise(status)
@@ -210,7 +237,7 @@ def classify(
     members = []
     readable = []
     for f in es.fields:
-        got = F.col("_parsed").getField(f.name)
+        got = _worded_as_in(v, F.col("_parsed").getField(f.name), struct[f.name])
         if f.json_type in ("object", "array"):
             got_record = F.when(mistyped & ~field_type_ok(v, f, whole=True), F.lit(None)).otherwise(got)
         else:

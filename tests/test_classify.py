@@ -56,6 +56,16 @@ def test_numbers_in_text_properties_keep_their_wording(spark):
     assert got == [("valid", n.strip()) for n in numbers] + [("valid", 'x"event_id":1.50,')]
 
 
+def test_numbers_within_objects_and_arrays_keep_their_wording(spark):
+    # Made up: text properties that hold anything but text.
+    values = ['{"action":2.50}', '{"x":1.50}', "[1.50,1e3]", r'{"a\"1.50":"-2.50","b":[{"c":-0.0}],"d":true}', "{}", '["7.10"]', "false", "1e999"]
+    df = lines_df(spark, [f'{{"timestamp":"12","url":{v},"user":{{"id":7,"ip":1.0}},"action":0}}' for v in values])
+    got = ingest.scan_with_json_schema(df, TYPED_SCHEMA).orderBy("line_id").select("status", "url", "user_id", "ip", "timestamp", "action")
+    assert [tuple(r) for r in got.collect()] == [("valid", v, 7, "1.0", "12", "0") for v in values]
+    long = '{"url":[' + '"a\\"b",' * 100_000 + "1.50]}"
+    assert ingest.scan_drop_malformed(lines_df(spark, [long]), TYPED_SCHEMA).first()["url"] == long[7:-1]
+
+
 def test_mistyped_line_never_leaks_under_narrow_projection(spark):
     # Mistyped in user.id only; selecting other columns must not let it pass.
     df = lines_df(spark, [event(), event(uid='"7"')])
