@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,10 @@ PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
+#: White space, as the vocabulary's pattern means it, in runs so long that going back over one could exhaust the matcher's stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
 @lru_cache(maxsize=4)
 def rank_file_tokenizer(path: str) -> tiktoken.Encoding:
     """Tokenizer of a rank file, whose first free id stands for ``<|endoftext|>``."""
@@ -40,13 +46,25 @@ def rank_file_tokenizer(path: str) -> tiktoken.Encoding:
     )
 
 
+def token_ids(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of ``text``. Texts are cut around very long runs of white space, where the tokenizer would cut them too."""
+    cuts = [0]
+    for run in LONG_SPACE.finditer(text) if len(text) >= 10000 else ():
+        # The last space belongs to what follows, but not to the end of the text or to a special token.
+        alone = run.end() == len(text) or text.startswith(tuple(tokenizer.special_tokens_set), run.end())
+        cuts += [run.start(), run.end() - (not alone)]
+    if len(cuts) == 1:
+        return tokenizer.encode_to_numpy(text, allowed_special="all")
+    return np.concatenate([tokenizer.encode_to_numpy(text[a:b], allowed_special="all") for a, b in pairwise([*cuts, len(text)])])
+
+
 def _pieces(path: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = rank_file_tokenizer(path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all"), END).astype("<u4")
+                ids = np.append(token_ids(tokenizer, text.as_py() or ""), END).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
