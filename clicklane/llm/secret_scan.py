@@ -12,6 +12,7 @@ strings are missed, whatever else the corpus holds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,10 +48,41 @@ ALPHABETS = {
 #: P-values that a string may have to exceed. Random strings have evenly spread
 #: ones, so the highest is also the largest share of them that is missed.
 CUTOFFS = [0.001, 0.01, 0.05]
-#: Strings of similar length needed to judge how many of them are ordinary.
-LEAST_STRINGS = 20
+#: So many strings of similar length are half enough to judge how many of them are ordinary.
+FEW_STRINGS = 20
 
 SPANS = "array<struct<start:int,rank:int,stop:int,match:string>>"
+#: Long lists are worked on in blocks of so many entries. What takes each entry through all others then takes each block through them.
+BLOCK = 128
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """``items`` as an array of blocks, at least one."""
+    last = F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / BLOCK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda j: F.slice(items, j * BLOCK + 1, F.lit(BLOCK)))
+
+
+def _before(blocks: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """For each block, what ``step`` has made of 0 and the blocks before it."""
+    after = lambda seen, block: F.array_append(seen, step(F.element_at(seen, -1), block))
+    return F.slice(F.aggregate(blocks, F.array(F.lit(0)), after), F.lit(1), F.size(blocks))
+
+
+def _with_overlapping(items: Column, others: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine(item, those of others that overlap it)`` for each of ``items``; all have ``start`` and ``stop``."""
+    overlapping = lambda start, stop: lambda o: (o["start"] < stop) & (start < o["stop"])
+
+    def block(part: Column) -> Column:
+        ends = F.array_min(F.transform(part, lambda x: x["start"])), F.array_max(F.transform(part, lambda x: x["stop"]))
+        near = _bound(F.struct(ends[0].alias("start"), ends[1].alias("stop")), lambda e: F.filter(others, overlapping(e["start"], e["stop"])))
+        return _bound(near, lambda near: F.transform(part, lambda x: combine(x, F.filter(near, overlapping(x["start"], x["stop"])))))
+
+    return F.flatten(F.transform(_blocks(items), block))
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
@@ -72,8 +104,12 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
         )
         return F.struct(stop.alias("at"), F.array_append(found["spans"], span).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(pieces, start, add, lambda found: found["spans"])
+    def placed(blocks: Column) -> Column:
+        begins = _before(blocks, lambda at, block: F.aggregate(block, at, lambda at, piece: at + F.length(piece)))
+        first = lambda at: F.struct(at.alias("at"), F.array().cast(SPANS).alias("spans"))
+        return F.flatten(F.zip_with(blocks, begins, lambda block, at: F.aggregate(block, first(at), add, lambda found: found["spans"])))
+
+    return _bound(pieces, lambda pieces: _bound(_blocks(pieces), placed))
 
 
 def _known(text: Column) -> Column:
@@ -86,20 +122,19 @@ def _known(text: Column) -> Column:
 def _parts(candidates: Column, known: Column) -> Column:
     """The strings to test in each candidate, after ``known`` spans are cut out of it. Parts may overlap each other."""
 
-    def apart(c: Column) -> Column:
+    def apart(c: Column, within: Column) -> Column:
         def blank(run: Column, s: Column) -> Column:
             start = F.greatest(s["start"] - c["start"], F.lit(0))
             stop = F.least(s["stop"], c["stop"]) - c["start"]
             return F.concat(F.substring(run, F.lit(1), start), F.repeat(F.lit(" "), stop - start), F.substring(run, stop + 1, F.length(run)))
 
-        within = F.filter(known, lambda s: (s["start"] < c["stop"]) & (c["start"] < s["stop"]))
         return F.struct(c["start"].alias("start"), F.aggregate(within, c["match"], blank).alias("run"))
 
     def parts(c: Column) -> Column:
         found = F.array_distinct(F.concat(*(_matches(c["run"], RANDOM, p) for p in PARTS)))
         return F.transform(found, lambda s: s.withField("start", s["start"] + c["start"]).withField("stop", s["stop"] + c["start"]))
 
-    return F.flatten(F.transform(F.transform(candidates, apart), parts))
+    return F.flatten(F.transform(_with_overlapping(candidates, known, apart), parts))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -188,8 +223,8 @@ def _least_p(found: DataFrame, false_share: float) -> dict[str, float]:
     Random strings have evenly spread p-values, ordinary ones crowd near zero.
     Twice the strings above one half thus estimates the random ones, and
     whatever exceeds them above a cutoff is ordinary. Each band is judged together
-    with the next shorter and longer one; where even these hold few strings, the
-    lowest cutoff applies. The result has a row per encoding and band, a few
+    with the next shorter and longer one; the fewer strings even these hold, the
+    closer the result stays to the lowest cutoff. The result has a row per encoding and band, a few
     hundred at most for strings of any length.
     """
     tested = found.select(F.explode("tested").alias("t")).select("t.*")
@@ -203,7 +238,8 @@ def _least_p(found: DataFrame, false_share: float) -> dict[str, float]:
         near = [counts[encoding, b] for b in (band - 1, band, band + 1) if (encoding, b) in counts]
         *over, half = map(sum, zip(*near))
         fits = (c for c, n in zip(CUTOFFS, over) if n - (1 - c) * 2 * half <= false_share * n)
-        limits[f"{encoding} {band}"] = CUTOFFS[0] if over[0] < LEAST_STRINGS else next(fits, CUTOFFS[-1])
+        evidence = over[0] / (over[0] + FEW_STRINGS)
+        limits[f"{encoding} {band}"] = CUTOFFS[0] + (next(fits, CUTOFFS[-1]) - CUTOFFS[0]) * evidence
     return limits
 
 
@@ -230,7 +266,8 @@ def find_secrets(docs: DataFrame, false_share: float = 0.1) -> DataFrame:
     least = F.create_map(*(F.lit(x) for pair in (limits or {"": 1.0}).items() for x in pair))
     found = found.select("doc_id", "known", F.filter("tested", lambda t: t["p"] > least[t["grp"]]).alias("accepted"))
     around = lambda t: lambda o: (o["start"] <= t["start"]) & (t["stop"] <= o["stop"]) & (o["stop"] - o["start"] > t["stop"] - t["start"])
-    longest = F.filter("accepted", lambda t: ~F.exists("accepted", around(t)))
+    alone = lambda t, near: F.when(~F.exists(near, around(t)), t)
+    longest = F.array_compact(_with_overlapping(F.col("accepted"), F.col("accepted"), alone))
     spans = F.concat(
         "known",
         F.transform(
@@ -243,7 +280,8 @@ def find_secrets(docs: DataFrame, false_share: float = 0.1) -> DataFrame:
         F.array_sort(spans),
         lambda s: F.struct(names[s["rank"]].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop")),
     )
-    return found.select("doc_id", named.alias("spans"))
+    # A generator's result is never worked out again by filters that read it.
+    return found.select("doc_id", F.explode(F.array(named)).alias("spans"))
 
 
 def joined_spans(spans: Column) -> Column:
@@ -258,22 +296,27 @@ def masked(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """
     spans = find_secrets(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("found_id"), "spans")
     text = F.col("docs.text")
-    begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    reach = lambda at, part: F.greatest(at, F.array_max(F.transform(part, lambda s: s["stop"])))
 
-    def cut(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(F.lit(0), s["start"] - done["at"]))
-        new = s["start"] >= done["at"]
-        return F.struct(
-            F.when(new | (done["at"] == 0), F.concat(done["out"], gap, F.lit(mask))).otherwise(done["out"]).alias("out"),
-            F.greatest(done["at"], s["stop"]).alias("at"),
-        )
+    def cut(part: Column, begin: Column) -> Column:
+        """The text from ``begin`` up to the last end of a span in ``part``, masked."""
 
-    clean = F.aggregate(
-        F.col("found.spans"), begin, cut, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text)))
-    )
+        def add(done: Column, s: Column, piece: Column) -> Column:
+            gap = F.substring(piece, done["at"] - begin + 1, s["start"] - done["at"])
+            out = F.when(s["start"] >= done["at"], F.concat(done["out"], gap, F.lit(mask))).otherwise(done["out"])
+            return F.struct(out.alias("out"), F.greatest(done["at"], s["stop"]).alias("at"))
+
+        start = F.struct(F.lit("").alias("out"), begin.alias("at"))
+        # Taken out of a long text once, the piece has all places near its start.
+        piece = F.substring(text, begin + 1, reach(begin, part) - begin)
+        return _bound(piece, lambda piece: F.aggregate(part, start, lambda done, s: add(done, s, piece), lambda done: done["out"]))
+
+    parts = lambda blocks: F.array_join(F.zip_with(blocks, _before(blocks, reach), cut), "")
+    end = reach(F.lit(0), F.col("found.spans"))
+    clean = F.concat(_bound(_blocks(F.col("found.spans")), parts), F.substring(text, end + 1, F.length(text)))
     joined = docs.alias("docs").join(spans.alias("found"), F.col("docs.doc_id") == F.col("found.found_id"), "left")
     columns = [
-        F.when(F.col("found.spans").isNull(), text).otherwise(clean).alias("text") if c == "text" else F.col(f"docs.{c}")
+        F.when(F.col("found.spans").isNull(), text).otherwise(clean).alias("text") if c == "text" else F.col(f"docs.`{c}`")
         for c in docs.columns
     ]
     return joined.select(*columns)
