@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklane.llm.near_duplicates import near_duplicate_groups
@@ -18,20 +18,27 @@ from clicklane.llm.shared import stored
 from clicklane.sources.tables import read_table
 
 
-def told_apart(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``doc_id`` for every text; the given one moves to ``own_id``.
+def own_columns(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs``, whatever their names hold."""
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
+def told_apart(docs: DataFrame, own_id: str) -> DataFrame:
+    """``docs`` with a ``doc_id`` for every text; the given one moves to the column ``own_id``, a name longer than all others.
 
     Of different texts under one id, one keeps it. The others, and texts without
     id, are named by their hash, above 2^62 and so after any usual id. Equal
     texts under one id, or without any, share their name.
     """
     text = F.xxhash64("text")
-    several = docs.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("shared_id")).agg(F.min(text).alias("first"), F.max(text).alias("last"))
-    several = stored(several.where(F.col("first") != F.col("last")), "ids-of-several-texts")
-    owner = F.col("doc_id").isNotNull() & (F.col("first").isNull() | (F.col("first") == text))
+    shared, first, last = (F.col(f"`{own_id} {c}`") for c in ("shared", "first", "last"))  # as free as own_id
+    several = docs.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias(f"{own_id} shared"))
+    several = several.agg(F.min(text).alias(f"{own_id} first"), F.max(text).alias(f"{own_id} last"))
+    several = stored(several.where(first != last), "ids-of-several-texts")
+    owner = F.col("doc_id").isNotNull() & (first.isNull() | (first == text))
     name = F.when(owner, F.col("doc_id")).otherwise(text.bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62))
-    named = docs.join(several, F.col("doc_id") == F.col("shared_id"), "left")
-    return named.select(*(name.alias(c) if c == "doc_id" else F.col(f"`{c}`") for c in docs.columns), F.col("doc_id").alias("own_id"))
+    named = docs.join(several, F.col("doc_id") == shared, "left")
+    return named.select(*(name.alias(c) if c == "doc_id" else F.col(f"`{c}`") for c in docs.columns), F.col("doc_id").alias(own_id))
 
 
 def by_text(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
@@ -39,8 +46,9 @@ def by_text(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Calla
 
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-        done = stage(spark, told_apart(docs), tables_dir)
-        return done.select(*(F.col("own_id").alias(c) if c == "doc_id" else F.col(f"`{c}`") for c in docs.columns))
+        own_id = "_".join(["own_id", *docs.columns])  # longer than any other name, so free
+        done = stage(spark, told_apart(docs, own_id), tables_dir)
+        return done.select(*(F.col(f"`{own_id}`").alias(c) if c == "doc_id" else F.col(f"`{c}`") for c in docs.columns))
 
     return run_stage
 
@@ -49,7 +57,7 @@ def by_text(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Calla
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass the quality rules of their language and source."""
     kept = judge_quality(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").select(*own_columns(docs))
 
 
 @by_text
@@ -61,7 +69,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     # Only repeated rows, mostly few, are compared with each other.
     repeated = stored(first.where(F.col("n") > 1), "repeated-rows")
     once = docs.join(first.where(F.col("n") == 1), "doc_id", "left_semi")
-    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*own_columns(docs))
 
 
 @by_text
@@ -69,7 +77,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
     """The documents without passages that occur elsewhere; those of which nothing is left go."""
     cleaned = remove_repeated_passages(docs, window=35)
     left = cleaned.where((F.col("n_removed") == 0) | (F.trim(F.translate("text", "\t\n\v\f\r", "     ")) != ""))
-    columns = {c: F.col(f"rest.{c}") for c in docs.columns if c != "text"} | {"text": F.col("text")}
+    columns = {c: F.col(f"rest.`{c}`") for c in docs.columns if c != "text"} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.length("text").cast("long")
     return left.select(*(columns[c].alias(c) for c in docs.columns))
