@@ -21,7 +21,7 @@ from clicklane.functions.columns import (
     url_levels,
     utc_date,
 )
-from clicklane.operators import bots, delivery, feeds, graph, models, quality, reports
+from clicklane.operators import bots, delivery, feeds, graph, models, quality, reports, searches
 from clicklane.sources import ingest
 from clicklane.sources.ingest import CLASSIFIED_LINES_SQL
 from clicklane.sources.jsonschema import schema_field_rows
@@ -191,6 +191,16 @@ def ip_user_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def search_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and search term: searches and distinct users."""
+    doc = schema_document(spark, tables_dir, DEFAULT_SCHEMA)
+    r = F.col("record")
+    valid = ingest.valid_records(event_lines(spark, tables_dir).select("value"), doc)
+    return searches.search_demand(
+        valid.select("value", r["user"]["id"].alias("user_id"), day_bucket(r["timestamp"]).alias("time_bucket"), r["url"].alias("url"))
+    )
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str, max_lag_seconds: int = 3600) -> DataFrame:
     """Valid events received more than ``max_lag_seconds`` after they happened."""
     doc = schema_document(spark, tables_dir, DEFAULT_SCHEMA)
