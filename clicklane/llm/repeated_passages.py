@@ -24,10 +24,11 @@ from pyspark.sql import types as T
 from clicklane.llm.shared import stored
 from clicklane.llm.url_filter import bloom_filter
 
-PERIOD = 21
-COVER = np.array([0, 1, 4, 14, 16])
+PERIOD = 13
+COVER = np.array([0, 1, 3, 9])
 SEGMENT = PERIOD * 3000  # words hashed at once
-OCCURRENCE = "high long, low long, doc_id long, at long, known boolean"
+#: A key, and the window starts in a document that it speaks for: ``span`` of them from ``at`` on.
+OCCURRENCE = "high long, low long, doc_id long, at long, span long, known boolean"
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
 _rng = np.random.default_rng(1)
@@ -70,43 +71,66 @@ class _Anchors:
         return np.concatenate(hashes), np.concatenate(places)
 
 
-def _occurrences(high: list, low: list, ids: list, at: list) -> pa.RecordBatch:
+def _stretches(ids: np.ndarray, at: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same window starts in as few rows as possible: those that meet or overlap in a document become one."""
+    order = np.lexsort((at, ids))
+    ids, at, stop = ids[order], at[order], (at + span)[order]
+    apart = np.append(True, (ids[1:] != ids[:-1]) | (at[1:] > stop[:-1]))[: len(ids)]
+    first = np.flatnonzero(apart)
+    last = np.append(first[1:], len(ids))[: len(first)] - 1
+    return ids[first], at[first], stop[last] - at[first]
+
+
+def _occurrences(high: list, low: list, ids: list, at: list, span: list) -> pa.RecordBatch:
     """Rows that let others find what they share with this batch.
 
-    Keys that this batch holds once go out as they are. Of keys that it holds
-    several times, all occurrences are known to be repeated; they are spread by
-    position, and only one more row carries the key. However common a passage
-    is, it thus meets in one task with at most two rows from each batch.
+    Keys that this batch holds once go out as they are. What keys that it holds
+    several times speak for is known to be repeated: it goes out in whole
+    stretches, spread by position, and only one more row carries each such key.
+    However common a passage is, it thus meets in one task with at most one row
+    from each batch.
     """
-    high, low, ids, at = (np.concatenate([np.empty(0, np.int64), *x]) for x in (high, low, ids, at))
+    high, low, ids, at, span = (np.concatenate([np.empty(0, np.int64), *x]) for x in (high, low, ids, at, span))
     order = np.lexsort((low, high))
-    high, low, ids, at = high[order], low[order], ids[order], at[order]
+    high, low, ids, at, span = high[order], low[order], ids[order], at[order], span[order]
     same = (high[1:] == high[:-1]) & (low[1:] == low[:-1])
-    known = np.append(same, False) | np.insert(same, 0, False)[: len(high)]
-    first = known & ~np.insert(same, 0, False)[: len(high)]
+    again = np.insert(same, 0, False)[: len(high)]
+    known = np.append(same, False)[: len(high)] | again
+    docs, starts, spans = _stretches(ids[known], at[known], span[known])
     columns = (
-        np.concatenate([np.where(known, ids * np.int64(1000003) + at, high), high[first]]),
-        np.concatenate([np.where(known, ids, low), low[first]]),
-        np.concatenate([ids, ids[first]]),
-        np.concatenate([at, at[first]]),
-        np.concatenate([known, np.zeros(first.sum(), bool)]),
+        np.concatenate([docs * np.int64(1000003) + starts, high[~again]]),
+        np.concatenate([docs, low[~again]]),
+        np.concatenate([docs, ids[~again]]),
+        np.concatenate([starts, at[~again]]),
+        np.concatenate([spans, span[~again]]),
+        np.arange(len(docs) + (~again).sum()) < len(docs),
     )
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["high", "low", "doc_id", "at", "known"])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["high", "low", "doc_id", "at", "span", "known"])
+
+
+def _covered(length: int, at: np.ndarray, span: np.ndarray) -> np.ndarray:
+    """Which of ``length`` places lie within any of the given stretches."""
+    edge = np.zeros(length + 1, np.int64)
+    np.add.at(edge, at, 1)
+    np.add.at(edge, np.minimum(at + span, length), -1)
+    return np.cumsum(edge)[:length] > 0
 
 
 def _anchor_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = _Anchors()
         for batch in batches:
-            keys, ids, at = [], [], []
+            keys, ids, at, span = [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = text.as_buffer().to_pybytes().split()
                 if len(words) >= window:
                     hashes, places = anchors(words, window - PERIOD + 1)
                     keys.append(hashes.view(np.int64))
                     ids.append(np.full(len(places), doc_id))
-                    at.append(places)
-            yield _occurrences(keys, [np.zeros(len(k), np.int64) for k in keys], ids, at)
+                    # Windows that hold the anchor among their first words start here.
+                    at.append(np.maximum(0, places - PERIOD + 1))
+                    span.append(places + 1 - at[-1])
+            yield _occurrences(keys, [np.zeros(len(k), np.int64) for k in keys], ids, at, span)
 
     return run
 
@@ -115,13 +139,9 @@ def _window_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             high, low, ids, at = [], [], [], []
-            for doc_id, text, anchors in zip(*(batch.column(i) for i in range(3))):
+            for doc_id, text, first, span in zip(*(batch.column(i) for i in range(4))):
                 joined, starts, ends = _joined(text.as_buffer().to_pybytes().split())
-                places = anchors.values.to_numpy()
-                edge = np.zeros(len(starts) + 1, np.int64)
-                np.add.at(edge, np.maximum(0, places - PERIOD + 1), 1)
-                np.add.at(edge, places + 1, -1)
-                near = np.flatnonzero(np.cumsum(edge)[: len(starts) - window + 1])
+                near = np.flatnonzero(_covered(len(starts) - window + 1, first.values.to_numpy(), span.values.to_numpy()))
                 digests = b"".join(
                     [xxhash.xxh3_128_digest(joined[a:b]) for a, b in zip(starts[near].tolist(), ends[near + window - 1].tolist())]
                 )
@@ -130,37 +150,31 @@ def _window_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 low.append(halves[:, 1])
                 ids.append(np.full(len(near), doc_id.as_py()))
                 at.append(near)
-            yield _occurrences(high, low, ids, at)
+            yield _occurrences(high, low, ids, at, [np.ones(len(a), np.int64) for a in at])
 
     return run
 
 
-def _repeated(rows: DataFrame, name: str) -> DataFrame:
-    """(found_id, ``name``): the places in each document whose key occurs more than once."""
+def _repeated(rows: DataFrame) -> DataFrame:
+    """(found_id, at, span): per document, the window starts whose key occurs more than once, in stretches."""
     times = F.count(F.lit(1)).over(Window.partitionBy("high", "low"))
-    return (
-        rows.withColumn("times", times)
-        .where(F.col("known") | (F.col("times") > 1))
-        .groupBy(F.col("doc_id").alias("found_id"))
-        .agg(F.collect_set("at").alias(name))
-    )
+    places = F.collect_list(F.struct("at", "span")).alias("places")
+    found = rows.withColumn("times", times).where(F.col("known") | (F.col("times") > 1))
+    return found.groupBy(F.col("doc_id").alias("found_id")).agg(places).select("found_id", "places.at", "places.span")
 
 
 def _without(window: int):
     @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())]))
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, starts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         """The texts without the words of the given windows; the white space after removed words goes with them."""
         rows = []
-        for text, first in zip(texts, starts):
+        for text, first, span in zip(texts, starts, spans):
             if first is None:
                 rows.append((text, 0))
                 continue
             raw = text.encode()
             at = [m.start() for m in WORD.finditer(raw)] + [len(raw)]
-            edge = np.zeros(len(at) + 1, np.int64)
-            np.add.at(edge, first, 1)
-            np.add.at(edge, first + window, -1)
-            gone = np.cumsum(edge)[: len(at) - 1] > 0
+            gone = _covered(len(at) - 1, first, span + window - 1)
             turns = np.flatnonzero(np.diff(np.concatenate(([True], gone, [True])).astype(np.int8)))
             kept = [raw[at[a] : at[b]] for a, b in turns.reshape(-1, 2)]
             lead = raw[: at[0]] if len(gone) and not gone[0] else b""
@@ -184,14 +198,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
     rows = docs.select("doc_id", "text", rest.alias("rest"))
     usable = rows.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text"))
-    anchors = stored(_repeated(usable.mapInArrow(_anchor_rows(window), OCCURRENCE), "anchors"), "repeated-anchors")
+    anchors = stored(_repeated(usable.mapInArrow(_anchor_rows(window), OCCURRENCE)), "repeated-anchors")
     # Most documents share nothing. A filter of bounded size over the others' ids
     # settles them where they are; only the rest is moved to meet its anchors.
     suspect = F.coalesce(bloom_filter(anchors.select(F.col("found_id").alias("key")))(F.col("doc_id").cast("long")), F.lit(False))
     affected = stored(rows.where(suspect).join(anchors, F.col("doc_id") == F.col("found_id"), "left").drop("found_id"), "texts-to-check")
-    windows = affected.where(F.col("anchors").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text", "anchors")
-    starts = _repeated(windows.mapInArrow(_window_rows(window), OCCURRENCE), "starts")
-    checked = affected.join(starts, F.col("doc_id") == F.col("found_id"), "left")
-    cut = checked.select("doc_id", _without(window)("text", "starts").alias("cut"), "rest")
+    windows = affected.where(F.col("at").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text", "at", "span")
+    starts = _repeated(windows.mapInArrow(_window_rows(window), OCCURRENCE))
+    checked = affected.drop("at", "span").join(starts, F.col("doc_id") == F.col("found_id"), "left")
+    cut = checked.select("doc_id", _without(window)("text", "at", "span").alias("cut"), "rest")
     clean = rows.where(~suspect).select("doc_id", "text", F.lit(0).cast("long").alias("n_removed"), "rest")
     return cut.select("doc_id", "cut.text", "cut.n_removed", "rest").unionByName(clean)
