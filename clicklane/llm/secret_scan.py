@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklane.llm.shared import stored
+from clicklane.llm.url_filter import bloom_filter
 
 #: Kind -> pattern. A named credential counts if its value has LEAST_VALUE characters.
 FORMATS = {
@@ -294,7 +295,9 @@ def masked(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     Overlapping spans are masked as one. ``doc_id`` must be unique.
     """
-    spans = find_secrets(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("found_id"), "spans")
+    spans = stored(find_secrets(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("found_id"), "spans"), "secrets")
+    # Most texts hold no secret. A filter of bounded size clears them where they are; only the rest meet their spans.
+    suspect = F.coalesce(bloom_filter(spans.select(F.col("found_id").cast("long").alias("key")))(F.col("doc_id").cast("long")), F.lit(False))
     text = F.col("docs.text")
     reach = lambda at, part: F.greatest(at, F.array_max(F.transform(part, lambda s: s["stop"])))
 
@@ -314,9 +317,9 @@ def masked(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     parts = lambda blocks: F.array_join(F.zip_with(blocks, _before(blocks, reach), cut), "")
     end = reach(F.lit(0), F.col("found.spans"))
     clean = F.concat(_bound(_blocks(F.col("found.spans")), parts), F.substring(text, end + 1, F.length(text)))
-    joined = docs.alias("docs").join(spans.alias("found"), F.col("docs.doc_id") == F.col("found.found_id"), "left")
+    joined = docs.where(suspect).alias("docs").join(spans.alias("found"), F.col("docs.doc_id") == F.col("found.found_id"), "left")
     columns = [
         F.when(F.col("found.spans").isNull(), text).otherwise(clean).alias("text") if c == "text" else F.col(f"docs.`{c}`")
         for c in docs.columns
     ]
-    return joined.select(*columns)
+    return docs.where(~suspect).unionByName(joined.select(*columns))
