@@ -15,6 +15,7 @@ from clicklane.llm.quality_rules import judge_quality
 from clicklane.llm.repeated_passages import remove_repeated_passages
 from clicklane.llm.secret_scan import masked
 from clicklane.llm.shared import stored
+from clicklane.llm.url_filter import bloom_filter
 from clicklane.sources.tables import read_table
 
 
@@ -53,23 +54,36 @@ def by_text(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Calla
     return run_stage
 
 
+def listed(docs: DataFrame, ids: DataFrame) -> Column:
+    """Whether the id of a row of ``docs`` may be among ``ids``: true for all that are and for few others.
+
+    The filter has a bounded size. Rows it clears stay where they are, so that only
+    the rest of the texts travel to meet the ids.
+    """
+    return F.coalesce(bloom_filter(ids.select(F.col("doc_id").cast("long").alias("key")))(F.col("doc_id").cast("long")), F.lit(False))
+
+
 @by_text
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass the quality rules of their language and source."""
-    kept = judge_quality(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*own_columns(docs))
+    verdicts = judge_quality(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    rejected = stored(verdicts.where(~F.col("kept")).select("doc_id"), "rejected-documents")
+    perhaps = listed(docs, rejected)
+    return docs.where(~perhaps).unionByName(docs.where(perhaps).join(rejected, "doc_id", "left_anti").select(*own_columns(docs)))
 
 
 @by_text
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of every group of near duplicates the document with the smallest id, once if its row is repeated."""
     groups = near_duplicate_groups(docs, shingle_words=4, radius=4)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
-    first = stored(first, "first-of-each-group")
-    # Only repeated rows, mostly few, are compared with each other.
-    repeated = stored(first.where(F.col("n") > 1), "repeated-rows")
-    once = docs.join(first.where(F.col("n") == 1), "doc_id", "left_semi")
-    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*own_columns(docs))
+    copies = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.min("component_id").alias("component_id"))
+    first = F.col("doc_id") == F.col("component_id")
+    copies = stored(copies.where(~first | (F.col("n") > 1)), "documents-with-copies")
+    perhaps = listed(docs, copies)
+    others = docs.where(perhaps).join(copies, "doc_id", "left_anti").select(*own_columns(docs))
+    # Of the texts that stay, only repeated rows, mostly few, are compared with each other.
+    repeated = docs.where(perhaps).join(copies.where(first), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*own_columns(docs))
+    return docs.where(~perhaps).unionByName(others).unionByName(repeated)
 
 
 @by_text
