@@ -11,7 +11,7 @@ within both. Only windows around anchors found twice are hashed in full.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,7 @@ from clicklane.llm.url_filter import bloom_filter
 PERIOD = 13
 COVER = np.array([0, 1, 3, 9])
 SEGMENT = PERIOD * 3000  # words hashed at once
+HELD = 1 << 19  # keys compared within a task at once, which bounds its memory however many texts it is handed
 #: A key, and the window starts in a document that it speaks for: ``span`` of them from ``at`` on.
 OCCURRENCE = "high long, low long, doc_id long, at long, span long, known boolean"
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
@@ -81,7 +82,7 @@ def _stretches(ids: np.ndarray, at: np.ndarray, span: np.ndarray) -> tuple[np.nd
     return ids[first], at[first], stop[last] - at[first]
 
 
-def _occurrences(high: list, low: list, ids: list, at: list, span: list) -> pa.RecordBatch:
+def _occurrences(high: Sequence, low: Sequence, ids: Sequence, at: Sequence, span: Sequence) -> pa.RecordBatch:
     """Rows that let others find what they share with this batch.
 
     Keys that this batch holds once go out as they are. What keys that it holds
@@ -119,42 +120,53 @@ def _covered(length: int, at: np.ndarray, span: np.ndarray) -> np.ndarray:
 def _anchor_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = _Anchors()
-        for batch in batches:
-            keys, ids, at, span = [], [], [], []
+
+        def found(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = text.as_buffer().to_pybytes().split()
                 if len(words) >= window:
                     hashes, places = anchors(words, window - PERIOD + 1)
-                    keys.append(hashes.view(np.int64))
-                    ids.append(np.full(len(places), doc_id))
                     # Windows that hold the anchor among their first words start here.
-                    at.append(np.maximum(0, places - PERIOD + 1))
-                    span.append(places + 1 - at[-1])
-            yield _occurrences(keys, [np.zeros(len(k), np.int64) for k in keys], ids, at, span)
+                    first = np.maximum(0, places - PERIOD + 1)
+                    yield hashes.view(np.int64), np.zeros(len(places), np.int64), np.full(len(places), doc_id), first, places + 1 - first
+
+        for batch in batches:
+            yield from _in_portions(found(batch))
 
     return run
 
 
 def _window_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def found(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        for doc_id, text, first, span in zip(*(batch.column(i) for i in range(4))):
+            joined, starts, ends = _joined(text.as_buffer().to_pybytes().split())
+            near = np.flatnonzero(_covered(len(starts) - window + 1, first.values.to_numpy(), span.values.to_numpy()))
+            digests = b"".join(
+                [xxhash.xxh3_128_digest(joined[a:b]) for a, b in zip(starts[near].tolist(), ends[near + window - 1].tolist())]
+            )
+            halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
+            yield halves[:, 0], halves[:, 1], np.full(len(near), doc_id.as_py()), near, np.ones(len(near), np.int64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            high, low, ids, at = [], [], [], []
-            for doc_id, text, first, span in zip(*(batch.column(i) for i in range(4))):
-                joined, starts, ends = _joined(text.as_buffer().to_pybytes().split())
-                near = np.flatnonzero(_covered(len(starts) - window + 1, first.values.to_numpy(), span.values.to_numpy()))
-                digests = b"".join(
-                    [xxhash.xxh3_128_digest(joined[a:b]) for a, b in zip(starts[near].tolist(), ends[near + window - 1].tolist())]
-                )
-                halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
-                high.append(halves[:, 0])
-                low.append(halves[:, 1])
-                ids.append(np.full(len(near), doc_id.as_py()))
-                at.append(near)
-            yield _occurrences(high, low, ids, at, [np.ones(len(a), np.int64) for a in at])
+            yield from _in_portions(found(batch))
 
     return run
 
 
+def _in_portions(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """``_occurrences`` of the texts' (high, low, ids, at, span), for about ``HELD`` keys at a time."""
+    portion, held = [], 0
+    for text in found:
+        portion.append(text)
+        held += len(text[0])
+        if held >= HELD:
+            yield _occurrences(*zip(*portion))
+            portion, held = [], 0
+    if portion:
+        yield _occurrences(*zip(*portion))
+
+
 def _repeated(rows: DataFrame) -> DataFrame:
     """(found_id, at, span): per document, the window starts whose key occurs more than once, in stretches."""
     times = F.count(F.lit(1)).over(Window.partitionBy("high", "low"))
