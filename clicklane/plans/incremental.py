@@ -1,6 +1,7 @@
 """Incremental maintenance of the daily counts and of an activity table keyed by event.
 
-Lines are ingested in arrival order (``received_at``), one batch per arrival.
+Lines are ingested in arrival order (``received_at``), in batches of files that
+arrived one after another.
 
 Counts store (``CountsStore``), all written once and never replaced:
 
@@ -204,16 +205,16 @@ def day_rows(activity: DataFrame) -> DataFrame:
 def ingest_files(
     arrivals: Arrivals, schema, store: CountsStore, file_by_file: bool = False, stop_in_batch: int | None = None
 ) -> CountsStore:
-    """Merge every file not yet committed into ``store``, one arrival after another.
+    """Merge every file not yet committed into ``store``, one batch of arrivals after another.
 
-    ``file_by_file`` makes each file of an arrival a batch of its own.
+    ``file_by_file`` makes each file a batch of its own.
     ``stop_in_batch`` stops the run inside that batch, after its rows are
     written but before its commit, as an interrupted run would.
     """
     batch_no = 0
-    for time in arrivals.times:
+    for arrived in arrivals.batches:
         done = store.commits().select(F.col("tag").alias("file_name"))
-        lines = arrivals.at(time).join(done, "file_name", "left_anti")
+        lines = arrivals.at(arrived).join(done, "file_name", "left_anti")
         files = lines.select(F.col("file_name").alias("tag")).distinct()
         names = [r["tag"] for r in files.orderBy("tag").collect()] if file_by_file else [None]
         for name in names:
@@ -316,12 +317,12 @@ class ActivityStore:
 
 
 def upsert_activity_by_event_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Activity rows upserted by event id, arrival by arrival; a later line replaces an earlier one."""
+    """Activity rows upserted by event id, batch by batch as they arrived; a later line replaces an earlier one."""
     doc = schema_document(spark, tables_dir, 2)
     arrivals = store_by_arrival(event_lines(spark, tables_dir))
     store = ActivityStore(spark, fresh_dir(spark, "activity_by_event"))
-    for time in arrivals.times:
-        valid = ingest.valid_records(arrivals.at(time), doc).withColumn("event_id", F.col("record.event_id"))
+    for batch in arrivals.batches:
+        valid = ingest.valid_records(arrivals.at(batch), doc).withColumn("event_id", F.col("record.event_id"))
         rows = reports.activity_rows(valid, keep=["event_id", "line_id", "received_at", "line_no"])
         store.upsert(rows.where(F.col("event_id").isNotNull()))
     return store.rows().select("event_id", "line_id", *reports.ACTIVITY_COLUMNS)

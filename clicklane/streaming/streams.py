@@ -1,11 +1,11 @@
 """Structured Streaming jobs over raw lines arriving as files.
 
-Raw lines land as Parquet files in a landing folder, one write per arrival
-time, in ``received_at`` order (``stage_arrivals`` does this from the
-``event_lines`` table). The jobs read the folder with ``readStream`` in file
-order and run under ``Trigger.AvailableNow``: each run consumes everything
-that has landed, in one or more micro-batches, and stops, keeping offsets and
-state in its checkpoint folder. Running again picks up from the checkpoint.
+Raw lines land as Parquet files in a landing folder, in ``received_at`` order
+(``landings`` does this from the ``event_lines`` table, one write per batch of
+arrivals). The jobs read the folder with ``readStream`` in file order and run
+under ``Trigger.AvailableNow``: each run consumes everything that has landed,
+in one or more micro-batches, and stops, keeping offsets and state in its
+checkpoint folder. Running again after the next landing picks up from the checkpoint.
 
 Sinks are exactly-once: the Parquet file sink keeps its own commit log, and
 the counts sinks are ``CountsStore`` tables whose batches are committed under
@@ -15,6 +15,8 @@ already committed, or rewritten under a new attempt if it was not.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,16 +41,21 @@ LINE_SCHEMA = T.StructType(
 )
 
 
-def stage_arrivals(lines: DataFrame, landing: str) -> int:
-    """Append the lines to ``landing`` one arrival time at a time, oldest first; returns the count.
+def land(lines: DataFrame, landing: str, most_files: int = 8) -> Iterator[int]:
+    """Append the lines to ``landing`` one batch of arrivals at a time, oldest first; yields after each.
 
-    Each arrival time is its own write, so the file source meets the lines
-    in arrival order.
+    Each batch is its own write of at most ``most_files`` files, so the file
+    source meets the batches in arrival order.
     """
     arrivals = store_by_arrival(lines.select(*LINE_SCHEMA.fieldNames()))
-    for time in arrivals.times:
-        arrivals.at(time).write.mode("append").parquet(landing)
-    return len(arrivals.times)
+    for batch in arrivals.batches:
+        arrivals.at(batch).coalesce(most_files).write.mode("append").parquet(landing)
+        yield batch
+
+
+def stage_arrivals(lines: DataFrame, landing: str) -> int:
+    """Append all batches of arrivals to ``landing``; returns their number."""
+    return sum(1 for _ in land(lines, landing))
 
 
 def line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -64,11 +71,15 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _staged(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[str, str]:
-    root = fresh_dir(spark, purpose)
+def landings(spark: SparkSession, tables_dir: str, root: str, files_per_batch: int) -> Iterator[DataFrame]:
+    """The event lines as a stream, once after each batch of arrivals that lands under ``root``.
+
+    A run over each stream in turn, with one checkpoint, takes the lines that are
+    new since the run before, in one micro-batch.
+    """
     landing = f"{root}/landing"
-    stage_arrivals(event_lines(spark, tables_dir), landing)
-    return root, landing
+    for _ in land(event_lines(spark, tables_dir), landing, files_per_batch):
+        yield line_stream(spark, landing, files_per_batch)
 
 
 # -- counts -------------------------------------------------------------------
@@ -96,33 +107,32 @@ def counts_writer(store: CountsStore, schema, fail_in_batch: int | None = None,
 def stream_activity_counts(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Daily activity counts kept current as lines stream in; no watermark, so late lines still count."""
     doc = schema_document(spark, tables_dir, 2)
-    root, landing = _staged(spark, tables_dir, "stream_counts")
+    root = fresh_dir(spark, "stream_counts")
     store = CountsStore(spark, f"{root}/counts")
-    writer = line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(counts_writer(store, doc))
-    _run(writer, f"{root}/checkpoint")
+    for lines in landings(spark, tables_dir, root, files_per_batch):
+        _run(lines.writeStream.foreachBatch(counts_writer(store, doc)), f"{root}/checkpoint")
     return store.counts()
 
 
 def stream_restart_from_checkpoint(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
     """The streaming counts job crashed twice and restarted from its checkpoint each time.
 
-    The first run dies inside micro-batch 1 before its commit (the batch is
-    replayed and rewritten); the second dies in micro-batch 3 right after
+    One run dies inside micro-batch 1 before its commit (the batch is
+    replayed and rewritten); another dies in micro-batch 3 right after
     its commit (the replay is recognised and skipped). The final counts
     equal those of an uninterrupted run.
     """
     doc = schema_document(spark, tables_dir, 2)
-    root, landing = _staged(spark, tables_dir, "stream_restart")
+    root = fresh_dir(spark, "stream_restart")
     store = CountsStore(spark, f"{root}/counts")
-    checkpoint = f"{root}/checkpoint"
-    for fail_in, fail_after in [(1, None), (None, 3), (None, None)]:
-        fn = counts_writer(store, doc, fail_in_batch=fail_in, fail_after_commit=fail_after)
-        writer = line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(fn)
+    for lines in landings(spark, tables_dir, root, files_per_batch):
         try:
-            _run(writer, checkpoint)
+            crashing = counts_writer(store, doc, fail_in_batch=1, fail_after_commit=3)
+            _run(lines.writeStream.foreachBatch(crashing), f"{root}/checkpoint")
         except Exception as e:
             if StopRequested.__name__ not in str(e):
                 raise
+            _run(lines.writeStream.foreachBatch(counts_writer(store, doc)), f"{root}/checkpoint")
     return store.counts()
 
 
@@ -143,11 +153,11 @@ ACTIVITY_SCHEMA = T.StructType(
 def stream_user_activity(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Activity rows appended to a Parquet sink as lines stream in; returns the sink's content."""
     doc = schema_document(spark, tables_dir, 2)
-    root, landing = _staged(spark, tables_dir, "stream_activity")
-    lines = line_stream(spark, landing, files_per_batch)
-    activity = reports.activity_rows(ingest.valid_records(lines.select("line_id", "value"), doc))
+    root = fresh_dir(spark, "stream_activity")
     sink = f"{root}/activity"
-    _run(activity.writeStream.format("parquet").outputMode("append").option("path", sink), f"{root}/checkpoint")
+    for lines in landings(spark, tables_dir, root, files_per_batch):
+        activity = reports.activity_rows(ingest.valid_records(lines.select("line_id", "value"), doc))
+        _run(activity.writeStream.format("parquet").outputMode("append").option("path", sink), f"{root}/checkpoint")
     return read_or_empty(spark, sink, ACTIVITY_SCHEMA)
 
 
@@ -163,14 +173,12 @@ QUARANTINE_SCHEMA = T.StructType(
 def stream_quarantine(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Mistyped and corrupt lines appended verbatim to a quarantine sink as they stream in."""
     doc = schema_document(spark, tables_dir, 2)
-    root, landing = _staged(spark, tables_dir, "stream_quarantine")
-    lines = line_stream(spark, landing, files_per_batch)
-    bad = ingest.classify(lines.select("line_id", "value"), doc).where(F.col("status") != "valid")
+    root = fresh_dir(spark, "stream_quarantine")
     sink = f"{root}/quarantine"
-    _run(
-        bad.select("line_id", "status", "value").writeStream.format("parquet").outputMode("append").option("path", sink),
-        f"{root}/checkpoint",
-    )
+    for lines in landings(spark, tables_dir, root, files_per_batch):
+        bad = ingest.classify(lines.select("line_id", "value"), doc).where(F.col("status") != "valid")
+        rows = bad.select("line_id", "status", "value")
+        _run(rows.writeStream.format("parquet").outputMode("append").option("path", sink), f"{root}/checkpoint")
     return read_or_empty(spark, sink, QUARANTINE_SCHEMA)
 
 
@@ -193,22 +201,22 @@ def stream_bad_line_rate(spark: SparkSession, tables_dir: str, files_per_batch:
     current totals.
     """
     doc = schema_document(spark, tables_dir, 2)
-    root, landing = _staged(spark, tables_dir, "stream_bad_rate")
-    lines = line_stream(spark, landing, files_per_batch)
-    c = ingest.classify(lines.select("received_at", "line_id", "value"), doc, keep_blank=True)
-    s = F.col("status")
-    rate = c.groupBy(utc_hour("received_at").alias("received_hour")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(s == "mistyped").alias("mistyped"),
-        F.count_if(s == "corrupt").alias("corrupt"),
-        F.count_if(s == "blank").alias("blank"),
-    )
+    root = fresh_dir(spark, "stream_bad_rate")
     sink = f"{root}/rate"
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink)
 
-    _run(rate.writeStream.outputMode("complete").foreachBatch(replace), f"{root}/checkpoint")
+    s = F.col("status")
+    for lines in landings(spark, tables_dir, root, files_per_batch):
+        c = ingest.classify(lines.select("received_at", "line_id", "value"), doc, keep_blank=True)
+        rate = c.groupBy(utc_hour("received_at").alias("received_hour")).agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(s == "mistyped").alias("mistyped"),
+            F.count_if(s == "corrupt").alias("corrupt"),
+            F.count_if(s == "blank").alias("blank"),
+        )
+        _run(rate.writeStream.outputMode("complete").foreachBatch(replace), f"{root}/checkpoint")
     return read_or_empty(spark, sink, RATE_SCHEMA)
 
 
@@ -268,10 +276,11 @@ def first_copies(lines: DataFrame, window_us: int = DAY_US) -> DataFrame:
 
 def stream_dedup_lines(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Redelivered lines dropped from the stream, each text remembered for one day."""
-    root, landing = _staged(spark, tables_dir, "stream_dedup")
-    kept = first_copies(line_stream(spark, landing, files_per_batch))
+    root = fresh_dir(spark, "stream_dedup")
     sink = f"{root}/kept"
-    _run(kept.writeStream.format("parquet").outputMode("append").option("path", sink), f"{root}/checkpoint")
+    for lines in landings(spark, tables_dir, root, files_per_batch):
+        kept = first_copies(lines)
+        _run(kept.writeStream.format("parquet").outputMode("append").option("path", sink), f"{root}/checkpoint")
     return read_or_empty(spark, sink, DEDUP_OUT)
 
 
@@ -351,8 +360,9 @@ def watermarked_writer(store: CountsStore, schema, marks_path: str, lateness_hou
 def stream_hourly_counts_watermark(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Hourly counts on event time; lines more than six hours behind the watermark are dropped."""
     doc = schema_document(spark, tables_dir, 2)
-    root, landing = _staged(spark, tables_dir, "stream_hourly")
+    root = fresh_dir(spark, "stream_hourly")
     store = CountsStore(spark, f"{root}/counts", keys=HOUR_KEYS)
     fn = watermarked_writer(store, doc, f"{root}/marks")
-    _run(line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(fn), f"{root}/checkpoint")
+    for lines in landings(spark, tables_dir, root, files_per_batch):
+        _run(lines.writeStream.foreachBatch(fn), f"{root}/checkpoint")
     return store.counts()

@@ -104,3 +104,17 @@ def test_watermark_drops_only_lines_behind_it(spark):
         streams._run(streams.line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(fn), f"{root}/cp")
         got = {(r.window_start, r.activity): (r.activity_count, r.user_count) for r in store.counts().collect()}
         assert got == want, files_per_batch
+
+
+def test_long_backlog_lands_in_few_batches(spark):
+    # Made-up lines of forty arrival times, not in order.
+    received = [T0 + dt.timedelta(hours=7 * i % 40) for i in range(40)]
+    lines = lines_df(spark, [event(eid=str(i)) for i in range(40)], received=received)
+    landing = f"{fresh_dir(spark, 'stream_test')}/landing"
+    seen = []
+    for _ in streams.land(lines, landing):
+        seen.append({r.received_at for r in spark.read.parquet(landing).collect()})
+    assert 4 < len(seen) <= 8
+    assert len(seen[-1]) == spark.read.parquet(landing).count() == 40
+    for before, after in zip(seen, seen[1:]):
+        assert max(before) < min(after - before)
