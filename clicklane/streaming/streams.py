@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -223,54 +224,63 @@ def stream_bad_line_rate(spark: SparkSession, tables_dir: str, files_per_batch:
 # -- deduplication with state ----------------------------------------------------
 
 DEDUP_OUT = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("value", T.StringType())])
-DEDUP_STATE = T.StructType([T.StructField("last_received_us", T.LongType())])
+# Texts by their SHA-256 digests, 32 bytes each, and when the latest copy of each was received, 8 bytes each.
+DEDUP_STATE = T.StructType([T.StructField("texts", T.BinaryType()), T.StructField("last_received_us", T.BinaryType())])
 DAY_US = 24 * 3600 * 1_000_000
+# Texts are remembered in so many groups: a call of the state function costs far more than a line.
+TEXT_GROUPS = 256
 
 
 def dedup_within(window_us: int = DAY_US):
-    """The state function for deduplication within ``window_us`` microseconds.
+    """The state function for deduplication within ``window_us`` microseconds, for one group of texts.
 
     A line is kept unless a copy of its text was received at most that long
     before it. A line that lands after a later copy counts as one if the two
     are at most that long apart. State per text: when its latest copy (kept or
-    not) was received. The state goes when no copy has come for twice the
-    window by the clock, which leaves a delayed stream a full window to catch
-    up. Defined as a closure so executors need only pandas to run it.
+    not) was received. A text is forgotten when its latest copy is more than
+    twice the window older than the newest line of its group, which leaves
+    lines that land late a full window to catch up. Defined as a closure so
+    executors need only pandas to run it.
     """
 
     def dedup_group(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        # The text itself is in the key: its copies need not be held.
-        pdf = pd.concat([f.drop(columns="value") for f in frames], ignore_index=True)
+        last = {}
+        if state.exists:
+            texts, times = state.get
+            last = {bytes(texts[32 * i : 32 * i + 32]): int(t) for i, t in enumerate(np.frombuffer(times, "<i8"))}
+        values, rows = {}, []
+        for f in frames:
+            # Of the copies of a text only one is held.
+            values.update(zip(f["text"], f["value"]))
+            rows.append(f.drop(columns="value"))
+        pdf = pd.concat(rows, ignore_index=True)
         pdf = pdf.sort_values(["received_us", "file_name", "line_no", "line_id"], kind="stable")
-        last = int(state.get[0]) if state.exists else None
         keep = []
-        for received in pdf["received_us"].tolist():
-            keep.append(last is None or abs(received - last) > window_us)
-            last = received if last is None else max(last, received)
-        state.update((int(last),))
-        state.setTimeoutTimestamp((int(pdf["landed_us"].max()) + 2 * window_us) // 1000)
-        kept = pdf.loc[keep, ["line_id"]].assign(value=key[0])
+        for text, received in zip(pdf["text"], pdf["received_us"].tolist()):
+            before = last.get(text)
+            keep.append(before is None or abs(received - before) > window_us)
+            last[text] = received if before is None else max(before, received)
+        oldest = max(last.values()) - 2 * window_us
+        last = {text: t for text, t in last.items() if t >= oldest}
+        state.update((b"".join(last), np.array(list(last.values()), "<i8").tobytes()))
+        kept = pdf.loc[keep, ["line_id", "text"]]
         if len(kept):
-            yield kept
+            yield pd.DataFrame({"line_id": kept["line_id"], "value": kept["text"].map(values)})
 
     return dedup_group
 
 
 def first_copies(lines: DataFrame, window_us: int = DAY_US) -> DataFrame:
     """The lines of a stream without repeats of a text within the window; none is dropped for being late."""
-    # The watermark follows the time of the micro-batch, behind which no line can be.
-    timed = (
+    keyed = (
         ingest.non_blank(lines)
-        .withColumn("landed", F.current_timestamp())
-        .withWatermark("landed", "1 second")
-        .withColumn("landed_us", F.unix_micros("landed"))
-        .withColumn("received_us", F.unix_micros("received_at"))
+        .withColumn("received_us", F.coalesce(F.unix_micros("received_at"), F.lit(0)))
+        .withColumn("text", F.unhex(F.sha2("value", 256)))
+        .withColumn("text_group", F.pmod(F.xxhash64("text"), F.lit(TEXT_GROUPS)))
+        .select("text_group", "text", "value", "received_us", "file_name", "line_no", "line_id")
     )
-    return timed.groupBy("value").applyInPandasWithState(
-        dedup_within(window_us), DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    return keyed.groupBy("text_group").applyInPandasWithState(
+        dedup_within(window_us), DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 

@@ -118,3 +118,30 @@ def test_long_backlog_lands_in_few_batches(spark):
     assert len(seen[-1]) == spark.read.parquet(landing).count() == 40
     for before, after in zip(seen, seen[1:]):
         assert max(before) < min(after - before)
+
+
+def test_dedup_forgets_texts_older_than_the_window():
+    import hashlib
+
+    import pandas as pd
+
+    class State:
+        """Stands in for the state of one group of texts."""
+
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def lines(*rows):
+        texts = [hashlib.sha256(v.encode()).digest() for _, v in rows]
+        columns = {"text": texts, "value": [v for _, v in rows], "received_us": [t for t, _ in rows]}
+        return iter([pd.DataFrame(columns | {"file_name": "f", "line_no": 1, "line_id": [t for t, _ in rows]})])
+
+    state, dedup = State(), streams.dedup_within(10)
+    arrivals = [lines((1, "a"), (5, "b"), (9, "a")), lines((19, "a"), (30, "b"))]
+    kept = [[*pd.concat(dedup((0,), frames, state))["line_id"]] for frames in arrivals]
+    assert kept == [[1, 5], [30]]
+    assert len(state.get[0]) == 2 * 32
+    list(dedup((0,), lines((45, "c")), state))
+    assert len(state.get[0]) == 2 * 32
