@@ -150,3 +150,14 @@ def test_volume_anomalies_do_not_hide_themselves(spark):
 def test_chain_of_links_is_one_component(spark):
     chain = spark.range(1000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     assert {r["component"] for r in graph.linked_components(chain).collect()} == {0}
+
+
+def test_rows_of_a_hub_stay_where_they_are(spark):
+    # Made-up links: node 0 has 5,000 of them, the others one each.
+    rows = spark.range(0, 10_000, 1, 4).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("src"), F.col("id").alias("dst"))
+    per_key = rows.groupBy("src").agg(F.min("dst").alias("least"), F.count(F.lit(1)).alias("n"))
+    joined = graph.join_by_hub(rows, per_key, "src", hub_rows=1000)
+    assert joined.columns == ["src", "dst", "least"]
+    assert joined.where(F.col("least") == F.col("src")).count() == joined.select("dst").distinct().count() == 10_000
+    tasks = joined.where("src = 0").groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in tasks) <= 1250
