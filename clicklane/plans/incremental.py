@@ -173,9 +173,9 @@ class CountsStore:
             # Null-safe anti join: grouping keys and users may be NULL.
             cond = [batch_pairs[c].eqNullSafe(stored[c]) for c in keys + ["user_id"]]
             new_pairs = batch_pairs.join(stored, cond, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-            new_pairs.withColumn("attempt", F.lit(attempt)).select(*self.pairs_schema.fieldNames()).write.mode(
-                "append"
-            ).partitionBy(self.partition).parquet(self.pairs_path)
+            # Brought together by partition, as every task writes a file for each partition it has rows of.
+            added = new_pairs.withColumn("attempt", F.lit(attempt)).hint("rebalance", F.col(self.partition))
+            added.select(*self.pairs_schema.fieldNames()).write.mode("append").partitionBy(self.partition).parquet(self.pairs_path)
             zero = F.lit(0).cast("bigint")
             actions = rows.groupBy(*keys).agg(F.count(self.action).alias("activity_count"), zero.alias("user_count"))
             users = new_pairs.groupBy(*keys).agg(zero.alias("activity_count"), F.count("user_id").alias("user_count"))

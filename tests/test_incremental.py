@@ -82,3 +82,21 @@ def test_activity_store_merges_versions(spark):
         row = (event_id, i, T0 + dt.timedelta(days=day), 1, 7, "t", "a", "b", None, "x")
         store.upsert(spark.createDataFrame([row], incremental.STORED_ACTIVITY))
     assert sorted((r.event_id, r.line_id) for r in store.rows().collect()) == [("e1", 2), ("e2", 4)]
+
+
+def test_batch_stores_one_file_for_each_day(spark):
+    # Made-up visits of 400 users on two days, spread over eight tasks.
+    day = F.when(F.col("id") % 2 == 0, "2026030100").otherwise("2026030200").alias("time_bucket")
+    same = [F.lit("a").alias(c) for c in ["url_level1", "url_level2", "activity"]]
+    store = incremental.CountsStore(spark, fresh_dir(spark, "pairs_test"))
+    store.merge("f1", spark.range(0, 400, 1, 8).select(day, *same, F.col("id").alias("user_id")))
+    assert len(spark.read.parquet(store.pairs_path).inputFiles()) == 2
+    assert {(r.activity_count, r.user_count) for r in store.counts().collect()} == {(200, 200)}
+
+
+def test_long_backlog_is_upserted_in_few_batches(spark):
+    # Made-up lines of forty arrival times.
+    received = [T0 + dt.timedelta(hours=i) for i in range(40)]
+    arrivals = store_by_arrival(lines_df(spark, [event(eid=str(i)) for i in range(40)], received=received))
+    assert 4 < len(arrivals.batches) <= 8
+    assert sum(arrivals.at(batch).count() for batch in arrivals.batches) == 40
