@@ -16,6 +16,7 @@ already committed, or rewritten under a new attempt if it was not.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -41,8 +42,11 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 
+# Files of one batch of arrivals, and so the tasks that share it.
+FILES_PER_BATCH = 32
 
-def land(lines: DataFrame, landing: str, most_files: int = 8) -> Iterator[int]:
+
+def land(lines: DataFrame, landing: str, most_files: int = FILES_PER_BATCH) -> Iterator[int]:
     """Append the lines to ``landing`` one batch of arrivals at a time, oldest first; yields after each.
 
     Each batch is its own write of at most ``most_files`` files, so the file
@@ -72,6 +76,18 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+@contextmanager
+def small_state(spark: SparkSession, partitions: int = 4) -> Iterator[None]:
+    """Streams started within keep their state in few partitions: each costs every micro-batch a task and a file."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(partitions, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def landings(spark: SparkSession, tables_dir: str, root: str, files_per_batch: int) -> Iterator[DataFrame]:
     """The event lines as a stream, once after each batch of arrivals that lands under ``root``.
 
@@ -105,7 +121,7 @@ def counts_writer(store: CountsStore, schema, fail_in_batch: int | None = None,
     return write
 
 
-def stream_activity_counts(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
+def stream_activity_counts(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Daily activity counts kept current as lines stream in; no watermark, so late lines still count."""
     doc = schema_document(spark, tables_dir, 2)
     root = fresh_dir(spark, "stream_counts")
@@ -115,7 +131,7 @@ def stream_activity_counts(spark: SparkSession, tables_dir: str, files_per_batch
     return store.counts()
 
 
-def stream_restart_from_checkpoint(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
+def stream_restart_from_checkpoint(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The streaming counts job crashed twice and restarted from its checkpoint each time.
 
     One run dies inside micro-batch 1 before its commit (the batch is
@@ -151,7 +167,7 @@ ACTIVITY_SCHEMA = T.StructType(
 )
 
 
-def stream_user_activity(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
+def stream_user_activity(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Activity rows appended to a Parquet sink as lines stream in; returns the sink's content."""
     doc = schema_document(spark, tables_dir, 2)
     root = fresh_dir(spark, "stream_activity")
@@ -171,7 +187,7 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def stream_quarantine(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
+def stream_quarantine(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Mistyped and corrupt lines appended verbatim to a quarantine sink as they stream in."""
     doc = schema_document(spark, tables_dir, 2)
     root = fresh_dir(spark, "stream_quarantine")
@@ -194,7 +210,7 @@ RATE_SCHEMA = T.StructType(
 )
 
 
-def stream_bad_line_rate(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
+def stream_bad_line_rate(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per arrival hour: all streamed lines and the mistyped, corrupt and blank ones.
 
     A streaming aggregation in complete mode; its state is one row per
@@ -217,7 +233,8 @@ def stream_bad_line_rate(spark: SparkSession, tables_dir: str, files_per_batch:
             F.count_if(s == "corrupt").alias("corrupt"),
             F.count_if(s == "blank").alias("blank"),
         )
-        _run(rate.writeStream.outputMode("complete").foreachBatch(replace), f"{root}/checkpoint")
+        with small_state(spark):
+            _run(rate.writeStream.outputMode("complete").foreachBatch(replace), f"{root}/checkpoint")
     return read_or_empty(spark, sink, RATE_SCHEMA)
 
 
@@ -284,7 +301,7 @@ def first_copies(lines: DataFrame, window_us: int = DAY_US) -> DataFrame:
     )
 
 
-def stream_dedup_lines(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
+def stream_dedup_lines(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Redelivered lines dropped from the stream, each text remembered for one day."""
     root = fresh_dir(spark, "stream_dedup")
     sink = f"{root}/kept"
@@ -367,7 +384,7 @@ def watermarked_writer(store: CountsStore, schema, marks_path: str, lateness_hou
     return write
 
 
-def stream_hourly_counts_watermark(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
+def stream_hourly_counts_watermark(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Hourly counts on event time; lines more than six hours behind the watermark are dropped."""
     doc = schema_document(spark, tables_dir, 2)
     root = fresh_dir(spark, "stream_hourly")

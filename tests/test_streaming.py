@@ -145,3 +145,17 @@ def test_dedup_forgets_texts_older_than_the_window():
     assert len(state.get[0]) == 2 * 32
     list(dedup((0,), lines((45, "c")), state))
     assert len(state.get[0]) == 2 * 32
+
+
+def test_bad_line_rate_keeps_little_state(spark, tmp_path, monkeypatch):
+    # Made-up tables: the arrivals above and one schema.
+    _arrivals(spark).write.parquet(f"{tmp_path}/event_lines.parquet")
+    schemas = spark.createDataFrame([(2, TYPED_SCHEMA)], "schema_id long, document string")
+    schemas.write.parquet(f"{tmp_path}/event_schemas.parquet")
+    monkeypatch.setattr(streams, "fresh_dir", lambda *_: f"{tmp_path}/job")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rate = streams.stream_bad_line_rate(spark, str(tmp_path)).orderBy("received_hour")
+    assert [tuple(r)[1:] for r in rate.collect()] == [(2, 0, 0, 0), (3, 0, 0, 0), (1, 0, 1, 0), (4, 0, 0, 1)]
+    parts = [p for p in (tmp_path / "job/checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert len(parts) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
