@@ -5,13 +5,13 @@ arrived one after another.
 
 Counts store (``CountsStore``), all written once and never replaced:
 
-* ``pairs``   - distinct (group key, user_id) pairs, partitioned by day bucket;
-  a batch appends only pairs not stored before, so distinct users stay exact
-  across batches (a count of stored pairs, never a sum of batch counts);
+* ``pairs``   - the distinct (group key, user_id) pairs of each batch with their
+  actions, by attempt and day; a batch counts only users whose pair no earlier
+  batch has stored, so distinct users stay exact across batches;
 * ``counts``  - the whole counts table as of each batch, in a folder of its own;
 * ``commits`` - one row per (batch, attempt, file), written last.
 
-Every row of ``pairs`` carries the id of the attempt that wrote it, and readers
+``pairs`` has a folder for each attempt to write a batch, and readers
 keep only rows of committed attempts. A batch stopped half-way (or an executor
 lost during a write) leaves rows of an uncommitted attempt behind, which no
 reader sees; on restart the batch runs again in full under a new attempt id, and
@@ -23,8 +23,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -43,7 +42,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
+
+
+def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """An empty table that Spark knows to be small, so that joins with it need no shuffle."""
+    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
 
 
 class StopRequested(RuntimeError):
@@ -64,9 +69,9 @@ DAY_KEYS = T.StructType(
 class CountsStore:
     """Exact action and distinct-user counts per group, maintained by appended batches.
 
-    ``keys`` are the group columns (the first one partitions the stored
-    pairs, so a batch reads back only the partitions it touches); the last
-    key is the action, whose non-NULL rows are counted.
+    ``keys`` are the group columns. The first one is a day bucket or a time; stored
+    pairs are partitioned by its day, so a batch reads back only the days it
+    touches. The last key is the action, whose non-NULL rows are counted.
     """
 
     spark: SparkSession
@@ -78,8 +83,10 @@ class CountsStore:
         return self.keys.fieldNames()
 
     @property
-    def partition(self) -> str:
-        return self.key_names[0]
+    def day(self) -> Column:
+        """The day that a row's pairs are stored under."""
+        first = self.keys.fields[0]
+        return utc_date(first.name).cast("string") if first.dataType == T.TimestampType() else F.col(first.name)
 
     @property
     def action(self) -> str:
@@ -95,12 +102,8 @@ class CountsStore:
 
     @property
     def pairs_schema(self) -> T.StructType:
-        rest = [f for f in self.keys.fields if f.name != self.partition]
-        return T.StructType(
-            rest
-            + [T.StructField("user_id", T.LongType()), T.StructField("attempt", T.StringType())]
-            + [self.keys[self.partition]]
-        )
+        added = {"user_id": T.LongType(), "actions": T.LongType(), "attempt": T.StringType(), "day": T.StringType()}
+        return T.StructType([*self.keys.fields, *[T.StructField(name, of) for name, of in added.items()]])
 
     @property
     def counts_schema(self) -> T.StructType:
@@ -135,19 +138,20 @@ class CountsStore:
         """Rows of ``df`` written by committed attempts."""
         return df.join(self.commits().select("attempt"), "attempt", "left_semi")
 
-    def pairs(self, parts: list | None = None) -> DataFrame:
+    def pairs(self, days: list | None = None) -> DataFrame:
+        """The pairs of committed batches, of all days or of those given."""
         p = self._read(self.pairs_path, self.pairs_schema)
-        if parts is not None:
-            known = [b for b in parts if b is not None]
-            cond = F.col(self.partition).isin(known) if known else F.lit(False)
-            if any(b is None for b in parts):
-                cond = cond | F.col(self.partition).isNull()
+        if days is not None:
+            known = [d for d in days if d is not None]
+            cond = F.col("day").isin(known) if known else F.lit(False)
+            if any(d is None for d in days):
+                cond = cond | F.col("day").isNull()
             p = p.where(cond)
         return self.committed(p)
 
     def _counts_of(self, attempt: str | None) -> DataFrame:
         if attempt is None:
-            return self.spark.createDataFrame([], self.counts_schema)
+            return no_rows(self.spark, self.counts_schema)
         return self.spark.read.schema(self.counts_schema).parquet(f"{self.root}/counts/{attempt}")
 
     def counts(self) -> DataFrame:
@@ -165,34 +169,35 @@ class CountsStore:
         attempt = uuid.uuid4().hex
         last, before = self.last_commit()
         keys = self.key_names
-        rows = rows.select(*keys, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            parts = [r[0] for r in rows.select(self.partition).distinct().collect()]
-            batch_pairs = rows.distinct()
-            stored = self.pairs(parts).select(*keys, "user_id")
-            # Null-safe anti join: grouping keys and users may be NULL.
-            cond = [batch_pairs[c].eqNullSafe(stored[c]) for c in keys + ["user_id"]]
-            new_pairs = batch_pairs.join(stored, cond, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-            # Brought together by partition, as every task writes a file for each partition it has rows of.
-            added = new_pairs.withColumn("attempt", F.lit(attempt)).hint("rebalance", F.col(self.partition))
-            added.select(*self.pairs_schema.fieldNames()).write.mode("append").partitionBy(self.partition).parquet(self.pairs_path)
-            zero = F.lit(0).cast("bigint")
-            actions = rows.groupBy(*keys).agg(F.count(self.action).alias("activity_count"), zero.alias("user_count"))
-            users = new_pairs.groupBy(*keys).agg(zero.alias("activity_count"), F.count("user_id").alias("user_count"))
-            merged = self._counts_of(before).unionByName(actions).unionByName(users).groupBy(*keys).agg(
-                F.sum("activity_count").alias("activity_count"), F.sum("user_count").alias("user_count")
-            )
-            merged.write.parquet(f"{self.root}/counts/{attempt}")
-            new_pairs.unpersist()
-            if extra is not None:
-                extra(attempt)
-            if stop_before_commit:
-                raise StopRequested(f"stopped before committing batch {last + 1}")
-            done = self.spark.range(1).select(F.lit(tags).alias("tag")) if isinstance(tags, str) else tags
-            commit = done.select(F.lit(last + 1).cast("long").alias("batch"), F.lit(attempt).alias("attempt"), "tag")
-            commit.coalesce(1).write.mode("append").parquet(self.commits_path)
-        finally:
-            rows.unpersist()
+        written = f"{self.pairs_path}/attempt={attempt}"
+        pairs = rows.groupBy(*keys, "user_id").agg(F.count(self.action).alias("actions")).withColumn("day", self.day)
+        # Brought together by day, as every task writes a file for each day it has rows of.
+        pairs.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(written)
+        schema = T.StructType([f for f in self.pairs_schema.fields if f.name != "attempt"])
+        added = self.spark.read.schema(schema).parquet(written)
+        days = [r["day"] for r in added.select("day").distinct().collect()]
+        known = self.pairs(days).withColumn("actions", F.lit(0).cast("bigint")).withColumn("known", F.lit(True))
+        users = (
+            added.withColumn("known", F.lit(False))
+            .select(*keys, "user_id", "actions", "known")
+            .unionByName(known.select(*keys, "user_id", "actions", "known"))
+            .groupBy(*keys, "user_id")
+            .agg(F.sum("actions").alias("actions"), F.bool_or("known").alias("known"))
+        )
+        news = users.groupBy(*keys).agg(
+            F.sum("actions").alias("activity_count"), F.count(F.when(~F.col("known"), F.col("user_id"))).alias("user_count")
+        )
+        merged = self._counts_of(before).unionByName(news).groupBy(*keys).agg(
+            F.sum("activity_count").alias("activity_count"), F.sum("user_count").alias("user_count")
+        )
+        merged.write.parquet(f"{self.root}/counts/{attempt}")
+        if extra is not None:
+            extra(attempt)
+        if stop_before_commit:
+            raise StopRequested(f"stopped before committing batch {last + 1}")
+        done = self.spark.range(1).select(F.lit(tags).alias("tag")) if isinstance(tags, str) else tags
+        commit = done.select(F.lit(last + 1).cast("long").alias("batch"), F.lit(attempt).alias("attempt"), "tag")
+        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
 
 
 def day_rows(activity: DataFrame) -> DataFrame:
@@ -296,7 +301,7 @@ class ActivityStore:
         return (last["batch"], last["folders"]) if last else (-1, [])
 
     def _latest(self, folders: list[str]) -> DataFrame:
-        empty = self.spark.createDataFrame([], STORED_ACTIVITY)
+        empty = no_rows(self.spark, STORED_ACTIVITY)
         return upsert_latest(self.spark.read.schema(STORED_ACTIVITY).parquet(*folders) if folders else empty, empty)
 
     def rows(self) -> DataFrame:

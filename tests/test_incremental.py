@@ -109,3 +109,11 @@ def test_batch_of_one_task_is_stored_in_several_files(spark):
     assert arrivals.batches == [0]
     assert len(arrivals.at(0).inputFiles()) == 8
     assert arrivals.at(0).distinct().count() == 40_000
+
+
+def test_join_with_a_table_not_written_yet_needs_no_shuffle(spark):
+    missing = incremental.read_or_empty(spark, f"{fresh_dir(spark, 'missing')}/none", "id long, tag string")
+    assert missing.dtypes == [("id", "bigint"), ("tag", "string")]
+    joined = spark.range(10).join(missing, "id", "left_anti")
+    assert joined.count() == 10
+    assert "hashpartitioning" not in joined._jdf.queryExecution().toString()

@@ -147,6 +147,19 @@ def test_dedup_forgets_texts_older_than_the_window():
     assert len(state.get[0]) == 2 * 32
 
 
+def test_hourly_users_are_stored_by_day(spark):
+    # Made-up visits of 20 users in each of 48 hours; half of them come again with the second batch.
+    hour = F.timestamp_seconds(F.lit(1_772_323_200) + F.col("id") % 48 * 3600).alias("window_start")
+    same = [F.lit("a").alias(c) for c in ["url_level1", "url_level2", "activity"]]
+    store = CountsStore(spark, f"{fresh_dir(spark, 'stream_test')}/counts", keys=streams.HOUR_KEYS)
+    visits = spark.range(0, 960, 1, 4).select(hour, *same, F.col("id").alias("user_id"))
+    store.merge("batch-0", visits)
+    assert len(spark.read.parquet(store.pairs_path).inputFiles()) == 2
+    store.merge("batch-1", visits.where("user_id < 480"))
+    assert {(r.activity_count, r.user_count) for r in store.counts().collect()} == {(30, 20)}
+    assert store.counts().count() == 48
+
+
 def test_bad_line_rate_keeps_little_state(spark, tmp_path, monkeypatch):
     # Made-up tables: the arrivals above and one schema.
     _arrivals(spark).write.parquet(f"{tmp_path}/event_lines.parquet")
