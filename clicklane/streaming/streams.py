@@ -113,7 +113,7 @@ def counts_writer(store: CountsStore, schema, fail_in_batch: int | None = None,
         tag = f"batch-{batch_id}"
         if store.is_committed(tag):
             return
-        activity = reports.activity_rows(ingest.valid_records(batch.select("line_id", "value"), schema))
+        activity = reports.user_activity(batch.select("line_id", "value"), schema)
         store.merge(tag, day_rows(activity), stop_before_commit=(fail_in_batch == batch_id))
         if fail_after_commit == batch_id:
             raise StopRequested(f"stopped after committing micro-batch {batch_id}")
@@ -173,7 +173,7 @@ def stream_user_activity(spark: SparkSession, tables_dir: str, files_per_batch:
     root = fresh_dir(spark, "stream_activity")
     sink = f"{root}/activity"
     for lines in landings(spark, tables_dir, root, files_per_batch):
-        activity = reports.activity_rows(ingest.valid_records(lines.select("line_id", "value"), doc))
+        activity = reports.user_activity(lines.select("line_id", "value"), doc)
         _run(activity.writeStream.format("parquet").outputMode("append").option("path", sink), f"{root}/checkpoint")
     return read_or_empty(spark, sink, ACTIVITY_SCHEMA)
 
