@@ -317,7 +317,8 @@ class ActivityStore:
             merged = f"{self.root}/merged-{uuid.uuid4().hex}"
             self._latest(folders).write.parquet(merged)
             folders = [merged]
-        commit = self.spark.createDataFrame([(last + 1, folders)], "batch int, folders array<string>")
+        # Made by Spark itself, as rows from Python would start a Python worker for every batch.
+        commit = self.spark.range(1).select(F.lit(last + 1).alias("batch"), F.lit(folders).alias("folders"))
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
 

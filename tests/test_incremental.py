@@ -117,3 +117,15 @@ def test_join_with_a_table_not_written_yet_needs_no_shuffle(spark):
     joined = spark.range(10).join(missing, "id", "left_anti")
     assert joined.count() == 10
     assert "hashpartitioning" not in joined._jdf.queryExecution().toString()
+
+
+def test_upsert_makes_no_rows_in_python(spark, monkeypatch):
+    # Made-up versions of ten events.
+    texts = [F.lit("x").alias(c) for c in ["time_stamp", "url_level1", "url_level2", "url_level3", "activity"]]
+    numbers = [F.col("id").alias(c) for c in ["line_id", "line_no", "user_id"]]
+    rows = spark.range(10).select(F.col("id").cast("string").alias("event_id"), F.current_timestamp().alias("received_at"), *numbers, *texts)
+    store = incremental.ActivityStore(spark, fresh_dir(spark, "upsert_test"))
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    store.upsert(rows)
+    store.upsert(rows.where("id < 5"))
+    assert store.rows().count() == 10
