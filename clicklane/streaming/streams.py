@@ -15,7 +15,8 @@ already committed, or rewritten under a new attempt if it was not.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -95,8 +96,22 @@ def landings(spark: SparkSession, tables_dir: str, root: str, files_per_batch: i
     new since the run before, in one micro-batch.
     """
     landing = f"{root}/landing"
+    lines = None
     for _ in land(event_lines(spark, tables_dir), landing, files_per_batch):
-        yield line_stream(spark, landing, files_per_batch)
+        # A stream needs its folder, so it begins with the first batch.
+        lines = line_stream(spark, landing, files_per_batch) if lines is None else lines
+        yield lines
+
+
+def append_rows(landed: Iterator[DataFrame], rows: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str) -> None:
+    """Append ``rows`` of the landed lines to the Parquet folder ``sink``, in a run for each batch.
+
+    The query is the same in every run, so it is built and analysed once.
+    """
+    writer = None
+    for lines in landed:
+        writer = writer or rows(lines).writeStream.format("parquet").outputMode("append").option("path", sink)
+        _run(writer, checkpoint)
 
 
 # -- counts -------------------------------------------------------------------
@@ -172,9 +187,8 @@ def stream_user_activity(spark: SparkSession, tables_dir: str, files_per_batch:
     doc = schema_document(spark, tables_dir, 2)
     root = fresh_dir(spark, "stream_activity")
     sink = f"{root}/activity"
-    for lines in landings(spark, tables_dir, root, files_per_batch):
-        activity = reports.user_activity(lines.select("line_id", "value"), doc)
-        _run(activity.writeStream.format("parquet").outputMode("append").option("path", sink), f"{root}/checkpoint")
+    landed = landings(spark, tables_dir, root, files_per_batch)
+    append_rows(landed, lambda lines: reports.user_activity(lines.select("line_id", "value"), doc), sink, f"{root}/checkpoint")
     return read_or_empty(spark, sink, ACTIVITY_SCHEMA)
 
 
@@ -192,10 +206,11 @@ def stream_quarantine(spark: SparkSession, tables_dir: str, files_per_batch: int
     doc = schema_document(spark, tables_dir, 2)
     root = fresh_dir(spark, "stream_quarantine")
     sink = f"{root}/quarantine"
-    for lines in landings(spark, tables_dir, root, files_per_batch):
-        bad = ingest.classify(lines.select("line_id", "value"), doc).where(F.col("status") != "valid")
-        rows = bad.select("line_id", "status", "value")
-        _run(rows.writeStream.format("parquet").outputMode("append").option("path", sink), f"{root}/checkpoint")
+
+    def bad(lines: DataFrame) -> DataFrame:
+        return ingest.classify(lines, doc).where(F.col("status") != "valid").select("line_id", "status", "value")
+
+    append_rows(landings(spark, tables_dir, root, files_per_batch), bad, sink, f"{root}/checkpoint")
     return read_or_empty(spark, sink, QUARANTINE_SCHEMA)
 
 
@@ -305,9 +320,7 @@ def stream_dedup_lines(spark: SparkSession, tables_dir: str, files_per_batch: in
     """Redelivered lines dropped from the stream, each text remembered for one day."""
     root = fresh_dir(spark, "stream_dedup")
     sink = f"{root}/kept"
-    for lines in landings(spark, tables_dir, root, files_per_batch):
-        kept = first_copies(lines)
-        _run(kept.writeStream.format("parquet").outputMode("append").option("path", sink), f"{root}/checkpoint")
+    append_rows(landings(spark, tables_dir, root, files_per_batch), first_copies, sink, f"{root}/checkpoint")
     return read_or_empty(spark, sink, DEDUP_OUT)
 
 

@@ -167,3 +167,14 @@ def test_status_under_declared_schema_parses_once_per_branch(spark):
     docs = {1: TEXT_SCHEMA, 2: TYPED_SCHEMA}
     got = [r.s for r in df.select(ingest.status_by_schema("value", "schema_id", docs).alias("s")).orderBy(F.col("line_id")).collect()]
     assert got == ["valid", "mistyped", None]
+
+
+def test_columns_are_built_once_for_many_batches(spark, monkeypatch):
+    # A made-up schema that no other test uses.
+    schema = '{"type": "object", "properties": {"only_here": {"type": "string"}}}'
+    built, worded = [], ingest._worded_as_in
+    monkeypatch.setattr(ingest, "_worded_as_in", lambda *a: built.append(a) or worded(*a))
+    for text in ["1.50", "2.50"]:
+        lines = lines_df(spark, ['{"only_here": %s}' % text])
+        assert [r.record.only_here for r in ingest.classify(lines, schema).collect()] == [text]
+    assert len(built) == 1

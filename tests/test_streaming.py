@@ -160,11 +160,24 @@ def test_hourly_users_are_stored_by_day(spark):
     assert store.counts().count() == 48
 
 
-def test_bad_line_rate_keeps_little_state(spark, tmp_path, monkeypatch):
+def _tables(spark, folder):
     # Made-up tables: the arrivals above and one schema.
-    _arrivals(spark).write.parquet(f"{tmp_path}/event_lines.parquet")
+    _arrivals(spark).write.parquet(f"{folder}/event_lines.parquet")
     schemas = spark.createDataFrame([(2, TYPED_SCHEMA)], "schema_id long, document string")
-    schemas.write.parquet(f"{tmp_path}/event_schemas.parquet")
+    schemas.write.parquet(f"{folder}/event_schemas.parquet")
+
+
+def test_quarantine_builds_its_query_once(spark, tmp_path, monkeypatch):
+    _tables(spark, tmp_path)
+    built, classify = [], streams.ingest.classify
+    monkeypatch.setattr(streams.ingest, "classify", lambda *a, **k: built.append(a) or classify(*a, **k))
+    rows = streams.stream_quarantine(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in rows] == [(6, "corrupt", "{broken")]
+    assert len(built) == 1
+
+
+def test_bad_line_rate_keeps_little_state(spark, tmp_path, monkeypatch):
+    _tables(spark, tmp_path)
     monkeypatch.setattr(streams, "fresh_dir", lambda *_: f"{tmp_path}/job")
     before = spark.conf.get("spark.sql.shuffle.partitions")
     rate = streams.stream_bad_line_rate(spark, str(tmp_path)).orderBy("received_hour")
