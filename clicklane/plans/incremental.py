@@ -184,9 +184,8 @@ class CountsStore:
             .groupBy(*keys, "user_id")
             .agg(F.sum("actions").alias("actions"), F.bool_or("known").alias("known"))
         )
-        news = users.groupBy(*keys).agg(
-            F.sum("actions").alias("activity_count"), F.count(F.when(~F.col("known"), F.col("user_id"))).alias("user_count")
-        )
+        is_new = ~F.col("known") & F.col("user_id").isNotNull()
+        news = users.select(*keys, F.col("actions").alias("activity_count"), is_new.cast("bigint").alias("user_count"))
         merged = self._counts_of(before).unionByName(news).groupBy(*keys).agg(
             F.sum("activity_count").alias("activity_count"), F.sum("user_count").alias("user_count")
         )
