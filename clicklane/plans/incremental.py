@@ -158,15 +158,14 @@ class CountsStore:
         """The counts table as stored with the newest committed batch."""
         return self._counts_of(self.last_commit()[1])
 
-    def merge(self, tags: DataFrame | str, rows: DataFrame, stop_before_commit: bool = False, extra=None) -> None:
+    def merge(self, tags: DataFrame | str, rows: DataFrame, stop_before_commit: bool = False, attempt: str | None = None) -> None:
         """Merge one batch of rows (the key columns plus ``user_id``) and commit it.
 
         ``tags`` names the work done: one text, or a column ``tag`` of texts,
-        such as file names. ``extra``, if given, is called with the attempt id
-        before the commit, to append further rows that become visible with
-        this batch.
+        such as file names. ``attempt`` is a new id under which the caller has
+        stored further rows, which become visible with this batch.
         """
-        attempt = uuid.uuid4().hex
+        attempt = attempt or uuid.uuid4().hex
         last, before = self.last_commit()
         keys = self.key_names
         written = f"{self.pairs_path}/attempt={attempt}"
@@ -190,8 +189,6 @@ class CountsStore:
             F.sum("activity_count").alias("activity_count"), F.sum("user_count").alias("user_count")
         )
         merged.write.parquet(f"{self.root}/counts/{attempt}")
-        if extra is not None:
-            extra(attempt)
         if stop_before_commit:
             raise StopRequested(f"stopped before committing batch {last + 1}")
         done = self.spark.range(1).select(F.lit(tags).alias("tag")) if isinstance(tags, str) else tags

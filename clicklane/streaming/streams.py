@@ -90,9 +90,9 @@ def small_state(spark: SparkSession, partitions: int = 4) -> Iterator[None]:
 
 
 def landings(spark: SparkSession, tables_dir: str, root: str, files_per_batch: int) -> Iterator[DataFrame]:
-    """The event lines as a stream, once after each batch of arrivals that lands under ``root``.
+    """The event lines as a stream, given again after each batch of arrivals that lands under ``root``.
 
-    A run over each stream in turn, with one checkpoint, takes the lines that are
+    Each run over the stream, with one checkpoint, takes the lines that are
     new since the run before, in one micro-batch.
     """
     landing = f"{root}/landing"
@@ -348,50 +348,45 @@ def watermarked_writer(store: CountsStore, schema, marks_path: str, lateness_hou
 
     The watermark before an arrival time is the greatest event time of the
     eligible lines of all earlier arrival times, minus the lateness. Each
-    committed batch stores the greatest event time per arrival time it saw,
-    so the watermark is exact however the files of one arrival are split
-    across micro-batches: a batch takes the stored marks of strictly earlier
-    arrival times as one scalar, and a running maximum over its own arrival
-    times (plus any stored part of its first one) for the rest.
+    batch first stores the greatest event time per arrival time it saw, visible
+    to others once the batch is committed, so the watermark is exact however the
+    files of one arrival are split across micro-batches: it is a running maximum
+    over the batch's own arrival times, those already stored at or after its
+    first one, and one row for all stored before that.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         if store.is_committed(tag):
             return
-        spark = batch.sparkSession
-        valid = ingest.valid_records(batch.select("line_id", "received_at", "value"), schema)
+        attempt = uuid.uuid4().hex
+        valid = ingest.valid_records(batch.select("line_id", "received_at", "value"), schema, reports.ACTIVITY_PROPERTIES)
         rows = reports.activity_rows(valid, keep=["received_at"]).withColumn("event_time", event_time("time_stamp"))
         rows = rows.where(F.col("event_time").isNotNull() & (F.col("event_time") <= F.col("received_at")))
-        rows = rows.persist()
-        first = batch.agg(F.min("received_at")).first()[0]
-        marks = store.committed(read_or_empty(spark, marks_path, MARKS))
-        before = marks.where(F.col("received_at") < F.lit(first)).agg(F.max("max_event_time")).first()[0] if first else None
+        rows = rows.select("received_at", "event_time", "url_level1", "url_level2", "activity", "user_id").persist()
+        seen = rows.groupBy("received_at").agg(F.max("event_time").alias("max_event_time"))
+        # This one job also parses the lines into memory, for the counts below.
+        seen.select(F.lit(attempt).alias("attempt"), "*").coalesce(1).write.mode("append").parquet(marks_path)
+        marks = read_or_empty(batch.sparkSession, marks_path, MARKS)
+        own = marks.where(F.col("attempt") == attempt)
+        first = own.agg(F.min("received_at").alias("first"))
+        just_before = F.col("first") - F.expr("INTERVAL 1 MICROSECOND")
         per_arrival = (
-            rows.groupBy("received_at")
-            .agg(F.max("event_time").alias("m"))
-            .unionByName(marks.where(F.col("received_at") >= F.lit(first)).select("received_at", F.col("max_event_time").alias("m")))
-            .groupBy("received_at")
-            .agg(F.max("m").alias("m"))
+            store.committed(marks)
+            .unionByName(own)
+            .crossJoin(F.broadcast(first))
+            .groupBy(F.greatest("received_at", just_before).alias("received_at"))
+            .agg(F.max("max_event_time").alias("m"))
         )
         # One row per arrival time of this micro-batch: a handful of rows.
         earlier = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-        prior = F.max("m").over(earlier)
-        if before is not None:
-            prior = F.greatest(prior, F.lit(before))
-        marks_by_arrival = per_arrival.select("received_at", (prior - F.expr(f"INTERVAL {int(lateness_hours)} HOURS")).alias("wm"))
+        lateness = F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
+        marks_by_arrival = per_arrival.select("received_at", (F.max("m").over(earlier) - lateness).alias("wm"))
         kept = rows.join(F.broadcast(marks_by_arrival), "received_at").where(
             F.col("wm").isNull() | (F.col("event_time") >= F.col("wm"))
         )
         counted = kept.select(utc_hour("event_time").alias("window_start"), "url_level1", "url_level2", "activity", "user_id")
-        new_marks = rows.groupBy("received_at").agg(F.max("event_time").alias("max_event_time"))
-
-        def save_marks(attempt: str) -> None:
-            new_marks.select(F.lit(attempt).alias("attempt"), "received_at", "max_event_time").coalesce(1).write.mode(
-                "append"
-            ).parquet(marks_path)
-
-        store.merge(tag, counted, extra=save_marks)
+        store.merge(tag, counted, attempt=attempt)
         rows.unpersist()
 
     return write

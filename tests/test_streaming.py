@@ -3,10 +3,11 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from clicklane.operators import reports
-from clicklane.plans.incremental import CountsStore
+from clicklane.plans.incremental import CountsStore, StopRequested
 from clicklane.sources.tables import fresh_dir
 from clicklane.streaming import streams
 from tests.rows import TYPED_SCHEMA, event, lines_df
@@ -85,25 +86,48 @@ def test_stream_dedup_keeps_lines_that_land_late(spark):
     assert sorted(r.line_id for r in spark.read.parquet(f"{root}/kept").collect()) == [1, 2, 3, 4]
 
 
+# Before the second arrival the watermark is 01/03 22:00 - 6h = 16:00, so its
+# 10:00 redelivery and 09:00 line are dropped; before the last arrival it is
+# 02/03 12:00 - 6h, so its 01/03 10:00 copy and the 2020 line are dropped.
+KEPT_HOURS = {
+    (dt.datetime(2026, 3, 1, 10), "page_view"): (1, 1),
+    (dt.datetime(2026, 3, 1, 22), "page_view"): (1, 1),
+    (dt.datetime(2026, 3, 2, 12), "claim"): (1, 1),
+    (dt.datetime(2026, 3, 3, 8), "page_view"): (1, 1),
+}
+
+
+def _hours(store):
+    return {(r.window_start, r.activity): (r.activity_count, r.user_count) for r in store.counts().collect()}
+
+
 def test_watermark_drops_only_lines_behind_it(spark):
     lines = _arrivals(spark).repartition(3)
-    # Before the second arrival the watermark is 01/03 22:00 - 6h = 16:00, so its
-    # 10:00 redelivery and 09:00 line are dropped; before the last arrival it is
-    # 02/03 12:00 - 6h, so its 01/03 10:00 copy and the 2020 line are dropped.
-    want = {
-        (dt.datetime(2026, 3, 1, 10), "page_view"): (1, 1),
-        (dt.datetime(2026, 3, 1, 22), "page_view"): (1, 1),
-        (dt.datetime(2026, 3, 2, 12), "claim"): (1, 1),
-        (dt.datetime(2026, 3, 3, 8), "page_view"): (1, 1),
-    }
     # One file per micro-batch splits an arrival's files across batches.
     for files_per_batch in [1, 2, 50]:
         root, landing = _landing(spark, lines)
         store = CountsStore(spark, f"{root}/counts", keys=streams.HOUR_KEYS)
         fn = streams.watermarked_writer(store, TYPED_SCHEMA, f"{root}/marks")
         streams._run(streams.line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(fn), f"{root}/cp")
-        got = {(r.window_start, r.activity): (r.activity_count, r.user_count) for r in store.counts().collect()}
-        assert got == want, files_per_batch
+        assert _hours(store) == KEPT_HOURS, files_per_batch
+
+
+def test_event_times_of_a_stopped_batch_are_ignored(spark, monkeypatch):
+    root = fresh_dir(spark, "stream_test")
+    store = CountsStore(spark, f"{root}/counts", keys=streams.HOUR_KEYS)
+    write = streams.watermarked_writer(store, TYPED_SCHEMA, f"{root}/marks")
+
+    def stop(*_, **__):
+        raise StopRequested
+
+    with monkeypatch.context() as patch:
+        patch.setattr(CountsStore, "merge", stop)
+        with pytest.raises(StopRequested):
+            write(_arrivals(spark), 0)
+    # The greatest event time of each arrival with countable lines is stored before the counts.
+    assert spark.read.parquet(f"{root}/marks").count() == 3
+    write(_arrivals(spark), 0)
+    assert _hours(store) == KEPT_HOURS
 
 
 def test_long_backlog_lands_in_few_batches(spark):
